@@ -76,3 +76,27 @@ RISK_BAND_NAMES = ("low", "medium", "high")
 RISK_MARKER = 0.70
 
 __all__ = ["CLASSES", "EVENT_CLASS"]
+
+# Columns of the learner table in table order (the export schema).
+LEARNER_COLUMNS = (
+    ("learner_id", "bigint"), ("Marital_status", "int"), ("Application_mode", "int"),
+    ("Application_order", "int"), ("Course", "int"), ("Daytime_evening_attendance", "int"),
+    ("Previous_qualification", "int"), ("Previous_qualification_grade", "double"), ("Nationality", "int"),
+    ("Mothers_qualification", "int"), ("Fathers_qualification", "int"), ("Mothers_occupation", "int"),
+    ("Fathers_occupation", "int"), ("Admission_grade", "double"), ("Displaced", "int"),
+    ("Educational_special_needs", "int"), ("Debtor", "int"), ("Tuition_fees_up_to_date", "int"),
+    ("Gender", "int"), ("Scholarship_holder", "int"), ("Age_at_enrollment", "int"), ("International", "int"),
+    ("Curricular_units_1st_sem_credited", "int"), ("Curricular_units_1st_sem_enrolled", "int"),
+    ("Curricular_units_1st_sem_evaluations", "int"), ("Curricular_units_1st_sem_approved", "int"),
+    ("Curricular_units_1st_sem_grade", "double"), ("Curricular_units_1st_sem_without_evaluations", "int"),
+    ("Curricular_units_2nd_sem_credited", "int"), ("Curricular_units_2nd_sem_enrolled", "int"),
+    ("Curricular_units_2nd_sem_evaluations", "int"), ("Curricular_units_2nd_sem_approved", "int"),
+    ("Curricular_units_2nd_sem_grade", "double"), ("Curricular_units_2nd_sem_without_evaluations", "int"),
+    ("Unemployment_rate", "double"), ("Inflation_rate", "double"), ("GDP", "double"), ("Status", "string"),
+)
+LEARNER_NUMERIC = tuple(n for n, t in LEARNER_COLUMNS if t in ("int", "double"))
+
+
+def learner_schema() -> str:
+    """The learner table schema as a Spark DDL string."""
+    return ", ".join(f"`{n}` {t}" for n, t in LEARNER_COLUMNS)
