@@ -70,3 +70,19 @@ def totals_below(
         *[c for c in counts.columns],
         *[(F.col(f"_off_{s}") + F.col(f"_in_{s}")).alias(f"{s}_below") for s in sums],
     )
+
+
+def running_before(df: DataFrame, keys, order, bucket: Column, weight: str) -> DataFrame:
+    """Add ``before``: the sum of ``weight`` over rows of the same ``keys`` that
+    come earlier in ``order``.  ``bucket`` must be non-decreasing along
+    ``order``; rows with equal order values are summed in an arbitrary but
+    fixed order, so give them distinct order values or zero weight."""
+    keys = list(keys)
+    with_b = df.withColumn("_bucket", bucket)
+    per_b = with_b.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_bt"))
+    w_off = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_b.select(*keys, "_bucket", F.coalesce(F.sum("_bt").over(w_off), F.lit(0)).alias("_off"))
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = with_b.withColumn("_in", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
+    out = inner.join(offsets, keys + ["_bucket"])
+    return out.withColumn("before", F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")

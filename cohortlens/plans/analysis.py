@@ -471,3 +471,10 @@ SELECT learner_id, [{", ".join(NUM)}] AS features,
 FROM c WHERE cls IS NOT NULL
 """
 
+
+
+def mutual_information_knn(spark: SparkSession, base: str) -> DataFrame:
+    """Nearest-neighbour mutual information of every capped, min-max scaled
+    numeric learner column with the outcome (three neighbours, tiny jitter)."""
+    capped = FE.iqr_cap(learners(spark, base), NUM)
+    return R.mutual_information_knn(capped, NUM, k=3)
