@@ -152,7 +152,7 @@ def daily_volume(subs: DataFrame) -> DataFrame:
     per_day = subs.groupBy(F.to_date("submitted_at").alias("day"), "channel").agg(
         F.count(F.lit(1)).cast("long").alias("submissions")
     )
-    first = subs.groupBy("form_id").agg(F.min_by(F.struct("submitted_at", "channel"), F.col("submitted_at")).alias("f"))
+    first = subs.groupBy("form_id").agg(F.min(F.struct("submitted_at", "channel")).alias("f"))
     new = first.groupBy(F.to_date("f.submitted_at").alias("day"), F.col("f.channel").alias("channel")).agg(
         F.count(F.lit(1)).cast("long").alias("new_forms")
     )

@@ -136,9 +136,12 @@ def low_cardinality_columns(df: DataFrame, below: int = 20, cols=None) -> DataFr
     result is one number per column, collected to pick the candidates.
     """
     cols = list(cols or numeric_columns(df))
-    approx = df.agg(*[F.approx_count_distinct(clean_double(c), 0.01).alias(f"a{i}") for i, c in enumerate(cols)])
-    est = approx.collect()[0]
-    candidates = [c for i, c in enumerate(cols) if est[f"a{i}"] < below * 1.5 + 10]
+    long = long_form(df, cols)
+    # One sketch per column group (not one wide row of sketches); linear
+    # counting makes small cardinalities nearly exact.
+    est = {r["column_name"]: r["a"] for r in
+           long.groupBy("column_name").agg(F.approx_count_distinct("value", 0.05).alias("a")).collect()}
+    candidates = [c for c in cols if c in est and est[c] < below * 1.5 + 10]
     spark = df.sparkSession
     if not candidates:
         return spark.createDataFrame([], "column_name string, n_distinct bigint")

@@ -37,7 +37,7 @@ def _violations_sql() -> str:
         vals = ", ".join(f"'{v}'" for v in allowed)
         folded = f"lower(regexp_replace({f}, '^\\s+|\\s+$', '', 'g'))"
         parts.append(f"CASE WHEN {f} IS NULL OR {folded} NOT IN ({vals}) THEN '{f}' END")
-    return "list_sort(list_filter([" + ", ".join(parts) + "], x -> x IS NOT NULL))"
+    return "list_sort(list_filter([" + ", ".join(parts) + "], lambda x: x IS NOT NULL))"
 
 
 VALIDATE_FORM_RANGES_SQL = f"""

@@ -23,13 +23,18 @@ DELIMITED = {
 }
 
 
+# Reading only: an empty field is null and a quoted empty field is an empty
+# string (the writer emits nothing for null and "" for an empty string).
+READ_ONLY = {"nullValue": "\u0001", "emptyValue": ""}
+
+
 def learner_struct() -> StructType:
     return StructType.fromDDL(P.learner_schema())
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, corrupt_col: str | None = None) -> DataFrame:
     """Read semicolon-delimited text with a fixed schema (never inferred)."""
-    reader = spark.read.options(**DELIMITED)
+    reader = spark.read.options(**DELIMITED).options(**READ_ONLY)
     if corrupt_col:
         schema = StructType(schema.fields + [StructField(corrupt_col, StringType(), True)])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_col)

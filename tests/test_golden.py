@@ -43,7 +43,7 @@ def test_flag_column_becomes_constant(spark):
 
 
 def test_equal_width_bands(spark):
-    df = _df(spark, [(i, v) for i, v in enumerate([0, 6, 6.0001, 12, 18])], "learner_id long, g double")
+    df = _df(spark, [(i, float(v)) for i, v in enumerate([0, 6, 6.0001, 12, 18])], "learner_id long, g double")
     bands = [r["band"] for r in cohorts.grade_band_cut(df, "g").orderBy("learner_id").collect()]
     assert bands == ["Low", "Low", "Medium", "Medium", "High"]
     same = _df(spark, [(1, 5.0), (2, 5.0), (3, None)], "learner_id long, g double")
@@ -52,7 +52,7 @@ def test_equal_width_bands(spark):
 
 
 def test_histogram_edges(spark):
-    df = _df(spark, [(v,) for v in [0, 6, 6.0001, 12, 18]], "a double")
+    df = _df(spark, [(float(v),) for v in [0, 6, 6.0001, 12, 18]], "a double")
     counts = [r["n"] for r in distributions.histogram(df, "a", 3).orderBy("bin").collect()]
     assert counts == [1, 2, 2]
     const = _df(spark, [(4.0,), (4.0,)], "a double")
@@ -78,7 +78,7 @@ def test_correlation(spark):
 
 
 def test_anova_and_chi_square(spark):
-    rows = [(v, c) for c, vs in (("Dropout", [1, 2, 3]), ("Enrolled", [2, 3, 4]), ("Graduate", [6, 7, 8])) for v in vs]
+    rows = [(float(v), c) for c, vs in (("Dropout", [1, 2, 3]), ("Enrolled", [2, 3, 4]), ("Graduate", [6, 7, 8])) for v in vs]
     df = _df(spark, rows, "x double, Status string")
     a = relations.anova(df, ["x"]).first()
     assert a["f_stat"] == pytest.approx(21.0) and a["p_value"] == pytest.approx(0.001953125)

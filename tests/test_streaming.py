@@ -1,6 +1,7 @@
 """Form stream: results equal the batch answer, also across a stop and restart."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
@@ -27,7 +28,9 @@ def _landing(spark, base, parts=6):
 
 
 def _copy_into(spark, src, dest_dir, name):
-    spark.read.parquet(src).coalesce(1).write.parquet(os.path.join(dest_dir, name))
+    """Drop the chunk's data file into the landing folder under a new name."""
+    part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+    shutil.copyfile(os.path.join(src, part), os.path.join(dest_dir, f"{name}.parquet"))
 
 
 def test_latest_revisions_stream_with_restart(spark, sf0001):
