@@ -101,3 +101,32 @@ def at_risk_list(scores: DataFrame, learners: DataFrame, programmes: DataFrame,
     ranked = ordered_position(full, [F.desc("p_dropout"), F.asc(P.ID)], bucket)
     return ranked.select(P.ID, "p_dropout", "predicted", F.col("course").cast("int").alias("course"), "programme",
                          "position")
+
+
+def programme_risk_summary(scores: DataFrame, learners: DataFrame, programmes: DataFrame, run,
+                           marker: float = P.RISK_MARKER) -> DataFrame:
+    """Per course of a run: scored learners, mean predicted dropout probability,
+    share at or above the risk marker, and the observed dropout rate of the
+    labelled ones, with the programme's name and places.
+
+    Scores are reduced per learner-course pair before the catalogue join, and
+    the run is a one-row frame or an id."""
+    s = scores.where(F.col("p_dropout").isNotNull())
+    if isinstance(run, DataFrame):
+        s = s.join(F.broadcast(run.select("run_id")), "run_id")
+    else:
+        s = s.where(F.col("run_id") == run)
+    per_learner = learner_course(learners).join(learner_labels(learners), P.ID, "left")
+    j = s.select(P.ID, "p_dropout").join(per_learner, P.ID, "left")
+    agg = j.groupBy("course").agg(
+        F.count(F.lit(1)).cast("long").alias("n_scored"),
+        F.avg("p_dropout").alias("mean_p_dropout"),
+        F.avg((F.col("p_dropout") >= marker).cast("double")).alias("share_at_marker"),
+        F.count("label_class").cast("long").alias("n_labelled"),
+        F.count_if(F.col("label_class") == EVENT_CLASS).alias("_d"),
+    )
+    cat = small_table(programmes.select("course", "programme", "places"))
+    return agg.join(cat, "course", "left").select(
+        "course", "programme", "places", "n_scored", "mean_p_dropout", "share_at_marker", "n_labelled",
+        F.when(F.col("n_labelled") > 0, F.col("_d") / F.col("n_labelled")).alias("observed_dropout_rate"),
+    )

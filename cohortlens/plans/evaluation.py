@@ -381,3 +381,26 @@ SELECT s.learner_id, s.p_dropout, s.predicted, lc.course, p.programme,
        CAST(row_number() OVER (ORDER BY s.p_dropout DESC, s.learner_id) AS INT) AS position
 FROM s LEFT JOIN lc USING (learner_id) LEFT JOIN programmes p ON p.course = lc.course
 """
+
+
+def programme_risk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted against observed dropout per programme for the latest ok run."""
+    run = latest_ok_run(model_runs(spark, base))
+    return C.programme_risk_summary(model_scores(spark, base), learners(spark, base), programmes(spark, base), run)
+
+
+PROGRAMME_RISK_SUMMARY_SQL = f"""
+WITH lab AS (
+  SELECT learner_id, min(c) AS label_class FROM (SELECT learner_id, {CLS} AS c FROM learners)
+  GROUP BY learner_id HAVING count(*) = count(c) AND min(c) = max(c)),
+lc AS (SELECT learner_id, min(Course) AS course FROM learners GROUP BY learner_id),
+r AS (SELECT run_id FROM model_runs WHERE status = 'ok' ORDER BY trained_at DESC, run_id DESC LIMIT 1),
+s AS (SELECT learner_id, p_dropout FROM model_scores WHERE run_id = (SELECT run_id FROM r) AND p_dropout IS NOT NULL),
+j AS (SELECT s.p_dropout, lc.course, lab.label_class FROM s LEFT JOIN lc USING (learner_id) LEFT JOIN lab USING (learner_id)),
+a AS (SELECT course, count(*) AS n_scored, avg(p_dropout) AS mean_p_dropout,
+             avg(CASE WHEN p_dropout >= 0.7 THEN 1.0 ELSE 0.0 END) AS share_at_marker,
+             count(label_class) AS n_labelled, count(*) FILTER (WHERE label_class = 'Dropout') AS d FROM j GROUP BY course)
+SELECT a.course, p.programme, p.places, CAST(n_scored AS BIGINT) AS n_scored, mean_p_dropout, share_at_marker,
+       CAST(n_labelled AS BIGINT) AS n_labelled, CASE WHEN n_labelled > 0 THEN d / n_labelled END AS observed_dropout_rate
+FROM a LEFT JOIN programmes p ON p.course = a.course
+"""

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect).
+"""SQL fragments shared by the DuckDB statements that restate each job's result.
 
 They restate, in plain SQL over the same tables, what the Spark jobs
 compute, so tests can compare the two.

@@ -24,11 +24,12 @@ CASES = [
     (V.orphan_course_records, V.ORPHAN_COURSE_RECORDS_SQL),
     (V.accuracy_by_programme, V.ACCURACY_BY_PROGRAMME_SQL),
     (V.at_risk_list, V.AT_RISK_LIST_SQL),
+    (V.programme_risk_summary, V.PROGRAMME_RISK_SUMMARY_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql)
