@@ -31,6 +31,17 @@ from .columns import long_form
 DEFAULT_BUCKETS = 32
 
 
+def value_counts_long(df: DataFrame, cols, keys=()) -> DataFrame:
+    """``(keys..., column_name, value, _c)``: rows per distinct non-null value.
+
+    One scan of the fact table; copies of a value combine map-side, so the
+    result is as large as the number of distinct values, not of rows.  Most
+    per-column statistics (quantiles, fences, moments, outlier counts) are
+    then computed from this table alone."""
+    long = long_form(df, cols, keys=keys)
+    return long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+
+
 def exact_quantiles_long(
     long: DataFrame,
     probs,
@@ -44,19 +55,25 @@ def exact_quantiles_long(
     ``(keys..., prob, value, n)``; groups are those present in ``long``.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    v = F.col(value_col)
+    counts = long.groupBy(*keys, F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("_c"))
+    out = quantiles_from_counts(counts, probs, keys, buckets)
+    return out.withColumnRenamed("value", value_col) if value_col != "value" else out
+
 
+def quantiles_from_counts(counts: DataFrame, probs, keys=("column_name",), buckets: int = DEFAULT_BUCKETS):
+    """Exact quantiles from a ``(keys..., value, _c)`` value-count table."""
+    keys = list(keys)
+    probs = [float(p) for p in probs]
     grid = [i / buckets for i in range(1, buckets)]
-    bounds = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(v, F.array(*[F.lit(g) for g in grid]), 10000).alias("_bounds"),
+    # Bucket edges are sketch quantiles of the distinct values, so every
+    # bucket holds about 1/B of a group's distinct values.
+    bounds = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"),
+        F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), 10000).alias("_bounds"),
     )
-
-    counts = long.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
     # One row per group (column x optional class), so broadcasting is bounded.
     bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value_col)))
+        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("value")))
     )
 
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
@@ -65,10 +82,10 @@ def exact_quantiles_long(
         "_bstart", F.col("_bend") - F.col("_bt")
     )
 
-    w_run = Window.partitionBy(*keys, "_b").orderBy(value_col).rowsBetween(
+    w_run = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = bucketed.select(*keys, "_b", value_col, "_c").withColumn("_cend", F.sum("_c").over(w_run))
+    running = bucketed.select(*keys, "_b", "value", "_c").withColumn("_cend", F.sum("_c").over(w_run))
 
     probs_col = F.explode(F.array(*[F.lit(p) for p in probs])).alias("prob")
     targets = bounds.select(*keys, "_n", probs_col).withColumn(
@@ -96,8 +113,8 @@ def exact_quantiles_long(
         & (F.col("_r") < F.col("_bstart") + F.col("_cend"))
     )
     out = hits.groupBy(*keys, "prob").agg(
-        F.max(F.when(F.col("_side") == 0, F.col(value_col))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col(value_col))).alias("_hi"),
+        F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_hi"),
         F.max("_frac").alias("_frac"),
         F.max("_n").alias("n"),
     )
@@ -115,13 +132,18 @@ def exact_quantiles(df: DataFrame, cols, probs, group_cols=(), buckets: int = DE
     Returns ``(group_cols..., column_name, prob, value, n)`` for every group
     and column that has at least one non-null, non-NaN value.
     """
-    long = long_form(df, cols, keys=group_cols)
-    return exact_quantiles_long(long, probs, keys=list(group_cols) + ["column_name"], buckets=buckets)
+    counts = value_counts_long(df, cols, keys=group_cols)
+    return quantiles_from_counts(counts, probs, keys=list(group_cols) + ["column_name"], buckets=buckets)
 
 
 def quartile_fences(df: DataFrame, cols, k: float = 1.5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Tukey fences per column: ``(column_name, q1, q3, lower_fence, upper_fence)``."""
-    q = exact_quantiles(df, cols, [0.25, 0.75], buckets=buckets)
+    return fences_from_counts(value_counts_long(df, cols), k, buckets)
+
+
+def fences_from_counts(counts: DataFrame, k: float = 1.5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Tukey fences from a ``(column_name, value, _c)`` value-count table."""
+    q = quantiles_from_counts(counts, [0.25, 0.75], ["column_name"], buckets)
     wide = q.groupBy("column_name").agg(
         F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"),

@@ -15,7 +15,9 @@ from .. import presets as P
 from ..functions.columns import (
     CLASSES, EVENT_CLASS, clean_double, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
 )
-from ..functions.quantiles import exact_quantiles, quartile_fences
+from ..functions.quantiles import (
+    exact_quantiles, fences_from_counts, quantiles_from_counts, quartile_fences, value_counts_long,
+)
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -72,27 +74,30 @@ def duplicate_count(df: DataFrame, cols=None) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+
+    Everything comes from the per-column value-count table (one scan of the
+    fact table): moments are two-pass sums over distinct values weighted by
+    their counts."""
     cols = list(cols or numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(cols):
-        v = clean_double(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-        ]
-    moments = df.agg(*aggs).select(explode_rows(
-        ["column_name", "count", "mean", "std", "min", "max"],
-        [[F.lit(c), F.col(f"n{i}").cast("long"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")]
-         for i, c in enumerate(cols)],
-    )).select("r.*")
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+    values = value_counts_long(df, cols)
+    first = values.groupBy("column_name").agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    # One row per column: a bounded broadcast.
+    dev = values.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss")
+    )
+    q = quantiles_from_counts(values, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n) for p, n in
           ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
-    return moments.join(q, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
-    )
+    spine = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    out = spine.join(first, "column_name", "left").join(dev, "column_name", "left").join(q, "column_name", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return out.select("column_name", n.alias("count"), "mean", std.alias("std"), "min", "q25", "q50", "q75", "max")
 
 
 def distinct_values(df: DataFrame, col: str = P.TARGET) -> DataFrame:
@@ -155,11 +160,13 @@ def low_cardinality_columns(df: DataFrame, below: int = 20, cols=None) -> DataFr
 def capped_cells(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     """Per column, cells strictly outside the Tukey fences: ``(column_name, lower_fence, upper_fence, capped)``."""
     cols = list(cols or numeric_columns(df))
-    fences = quartile_fences(df, cols, k=k)
-    long = long_form(df, cols)
-    counts = long.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
-        F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
-        .cast("long").alias("capped")
+    values = value_counts_long(df, cols)
+    fences = fences_from_counts(values, k)
+    # Fences and outlier counts both come from the value-count table: one
+    # scan of the fact table; the fences are one row per column.
+    outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
+    counts = values.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
+        F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).cast("long").alias("capped")
     )
     spine = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return (
