@@ -42,17 +42,33 @@ def class_quotas(counts: DataFrame, test: float) -> DataFrame:
 
 
 def stratified_split(df: DataFrame, class_col: str = "class", test: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split`` ('train' or 'test') keeping class shares exactly."""
-    counts = df.groupBy(F.col(class_col).alias("class")).agg(F.count(F.lit(1)).alias("n_c"))
-    quotas = class_quotas(counts, test)
+    """Add ``split`` ('train' or 'test') keeping class shares exactly.
+
+    A class's test rows are its ``quota`` rows with the smallest seeded key.
+    Rows are counted per key bucket (one aggregation), the bucket holding
+    each class's ``quota``-th key is ranked alone to find the threshold key,
+    and every row is then labelled by comparing its key with its class's
+    threshold: a map-side join with a table of one row per class."""
     keyed = df.withColumn("_key", row_key(df, seed, "split"))
-    ranked = ordered_position(
-        keyed, [F.col("_key")], F.floor(F.col("_key") / _KEY_BUCKET), partition=[class_col]
-    )
-    # One row per class: a bounded broadcast.
-    joined = ranked.join(F.broadcast(quotas.withColumnRenamed("class", class_col)), class_col)
-    split = F.when(F.col("position") <= F.col("quota"), "test").otherwise("train")
-    return joined.withColumn("split", split).drop("_key", "position", "quota", "n_c")
+    bucket = F.floor(F.col("_key") / _KEY_BUCKET)
+    counts = keyed.groupBy(F.col(class_col).alias("class")).agg(F.count(F.lit(1)).alias("n_c"))
+    quotas = class_quotas(counts, test)
+    per_b = keyed.groupBy(F.col(class_col).alias("class"), bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_bn"))
+    w = Window.partitionBy("class").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = per_b.withColumn("_end", F.sum("_bn").over(w)).withColumn("_start", F.col("_end") - F.col("_bn"))
+    # The bucket that holds each class's quota-th key: one row per class.
+    edge = ends.join(F.broadcast(quotas), "class").where(
+        (F.col("quota") > 0) & (F.col("_start") < F.col("quota")) & (F.col("quota") <= F.col("_end"))
+    ).select("class", "_b", "_start", "quota")
+    inside = keyed.select(F.col(class_col).alias("class"), bucket.alias("_b"), "_key").join(
+        F.broadcast(edge), ["class", "_b"])
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("_key"))
+    thresholds = inside.withColumn("_r", F.col("_start") + rank).where(F.col("_r") == F.col("quota")).select(
+        F.col("class").alias(class_col), F.col("_key").alias("_threshold"))
+    # One row per class: a bounded broadcast, so labelling the rows is map-only.
+    out = keyed.join(F.broadcast(thresholds), class_col, "left")
+    split = F.when(F.col("_threshold").isNotNull() & (F.col("_key") <= F.col("_threshold")), "test").otherwise("train")
+    return out.withColumn("split", split).drop("_key", "_threshold")
 
 
 def stratified_folds(df: DataFrame, class_col: str = "class", k: int = 5, seed: int = 42) -> DataFrame:
