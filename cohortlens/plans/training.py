@@ -27,9 +27,19 @@ def labelled_learners(df: DataFrame) -> DataFrame:
     return FE.labelled(df.distinct())
 
 
+def labelled_table(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct labelled learner rows, written once to the shared folder.
+
+    De-duplicating all columns is a full shuffle; the split reads these rows
+    several times, so they are materialised rather than recomputed."""
+    path = new_folder(spark, "labelled")
+    labelled_learners(learners(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def split_table(spark: SparkSession, base: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """The labelled learners with their ``split``, written to the shared folder."""
-    rows = labelled_learners(learners(spark, base))
+    rows = labelled_table(spark, base)
     split = S.stratified_split(rows, "class", test, seed)
     path = new_folder(spark, "split")
     split.write.mode("overwrite").parquet(path)
@@ -38,20 +48,20 @@ def split_table(spark: SparkSession, base: str, test: float = 0.2, seed: int = 4
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """80/20 train/test split of the labelled learners, stratified by class."""
-    rows = labelled_learners(learners(spark, base))
+    rows = labelled_table(spark, base)
     return S.stratified_split(rows, "class", 0.2, 42).select(P.ID, "class", "split")
 
 
 def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """Five class-balanced folds of the training learners."""
-    rows = labelled_learners(learners(spark, base))
+    rows = labelled_table(spark, base)
     train = S.stratified_split(rows, "class", 0.2, 42).where(F.col("split") == "train").drop("split")
     return S.stratified_folds(train, "class", 5, 42).select(P.ID, "class", "fold")
 
 
 def split_balance(spark: SparkSession, base: str) -> DataFrame:
     """Rows per split and class, split sizes, class count and the CV metric it implies."""
-    rows = labelled_learners(learners(spark, base))
+    rows = labelled_table(spark, base)
     split = S.stratified_split(rows, "class", 0.2, 42)
     counts = split.groupBy("split", "class").agg(F.count(F.lit(1)).cast("long").alias("n"))
     sizes = counts.groupBy("split").agg(F.sum("n").cast("long").alias("split_size"))
