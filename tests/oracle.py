@@ -20,20 +20,33 @@ def duck(base: str):
     return con
 
 
-def _norm(v, digits=9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    """Sort key that is stable under last-digit float differences."""
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            out.append((False, "float", f"{x:.6g}"))
+        else:
+            out.append((x is None, type(x).__name__, str(x)))
+    return tuple(out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12)
+    return a == b
 
 
 def rows_of_spark(df):
@@ -49,4 +62,4 @@ def assert_same(df, base, sql):
     want = sorted(rows_of_duck(duck(base), sql), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"
