@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import long_form
+from .ranking import search_sorted
 
 # Buckets per group; the grid of the approximate boundaries.
 DEFAULT_BUCKETS = 32
@@ -73,7 +74,7 @@ def quantiles_from_counts(counts: DataFrame, probs, keys=("column_name",), bucke
     )
     # One row per group (column x optional class), so broadcasting is bounded.
     bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+        "_b", search_sorted(F.col("value"), F.col("_bounds"), len(grid))
     )
 
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))

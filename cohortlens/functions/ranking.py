@@ -86,3 +86,18 @@ def running_before(df: DataFrame, keys, order, bucket: Column, weight: str) -> D
     inner = with_b.withColumn("_in", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
     out = inner.join(offsets, keys + ["_bucket"])
     return out.withColumn("before", F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")
+
+
+def search_sorted(value: Column, edges: Column, n: int) -> Column:
+    """How many of the ``n`` ascending ``edges`` lie strictly below ``value``.
+
+    A balanced tree of comparisons against array elements: ``log2(n)``
+    comparisons per row, generated as plain expressions so it stays inside
+    whole-stage code generation (no per-element lambda)."""
+    def pick(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.element_at(edges, mid + 1) < value, pick(mid + 1, hi)).otherwise(pick(lo, mid))
+
+    return pick(0, n)

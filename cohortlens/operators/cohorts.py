@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import CLASSES, EVENT_CLASS, clean_double, explode_rows, outcome_class
-from ..functions.quantiles import exact_quantiles, one_row, quartile_fences
+from ..functions.quantiles import exact_quantiles, quartile_fences
 
 
 def _quantile_row(df: DataFrame, wanted) -> DataFrame:
@@ -350,5 +350,5 @@ def retention_impact(df: DataFrame, accuracy, target: str = P.TARGET, gate: floa
 __all__ = [
     "risk_factor_table", "cohort_dropout_rates", "kpi_panel", "band_by_outcome", "mean_score_by_outcome",
     "outcome_kpis", "quantile_cohort", "outlier_rows", "grade_band_cut", "grade_transition_crosstab",
-    "scatter_points", "filter_class", "retention_impact", "one_row", "band_labels",
+    "scatter_points", "filter_class", "retention_impact", "band_labels",
 ]

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.columns import (
-    CLASSES, class_label, clean_double, explode_rows, long_form, numeric_columns, outcome_class,
-)
+from ..functions.columns import class_label, clean_double, numeric_columns, outcome_class
 from ..functions.quantiles import quartile_fences
 from .profile import capped_cells
 from .relations import _class_moments
@@ -186,8 +184,19 @@ def preprocess(df: DataFrame, cols=None, k: float = 1.5, target: str = P.TARGET,
                       F.col("label").cast("int").alias("label"))
 
 
-__all__ = [
-    "iqr_cap", "capped_counts", "outlier_summary", "min_max_scale", "encode_binary", "encode_one_hot_long",
-    "encode_target", "select_k_best", "preprocess", "labelled", "fence_row", "apply_caps", "range_row",
-    "apply_min_max", "anova_scores", "CLASSES", "explode_rows", "long_form",
-]
+
+def select_by_type(df: DataFrame, kind: str = "numeric", exclude=(P.TARGET,)) -> DataFrame:
+    """The numeric (integer and floating) or the text columns, minus ``exclude``."""
+    if kind == "numeric":
+        cols = numeric_columns(df, exclude=tuple(exclude))
+    elif kind == "text":
+        cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in set(exclude)]
+    else:
+        raise ValueError("kind must be 'numeric' or 'text'")
+    return df.select(*cols)
+
+
+def select_features(df: DataFrame, wanted, exclude=()) -> DataFrame:
+    """Listed columns that exist, in list order, minus ``exclude``."""
+    have = set(df.columns)
+    return df.select(*[c for c in wanted if c in have and c not in set(exclude)])

@@ -13,10 +13,10 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from .. import presets as P
 from ..functions.columns import (
-    CLASSES, EVENT_CLASS, clean_double, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
+    CLASSES, EVENT_CLASS, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
 )
 from ..functions.quantiles import (
-    exact_quantiles, fences_from_counts, quantiles_from_counts, quartile_fences, value_counts_long,
+    fences_from_counts, quantiles_from_counts, value_counts_long,
 )
 
 

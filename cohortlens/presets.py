@@ -75,7 +75,7 @@ RISK_BAND_EDGES = (0.30, 0.70)
 RISK_BAND_NAMES = ("low", "medium", "high")
 RISK_MARKER = 0.70
 
-__all__ = ["CLASSES", "EVENT_CLASS"]
+__all__ = ["CLASSES", "EVENT_CLASS", "learner_schema"]
 
 # Columns of the learner table in table order (the export schema).
 LEARNER_COLUMNS = (

@@ -118,3 +118,10 @@ def test_profile_flags(spark):
     info = {r["column_name"]: r["non_null"] for r in profile.column_info(df).collect()}
     assert info == {"learner_id": 3, "x": 1}
     assert F is not None
+
+
+def test_column_selection(spark):
+    df = _df(spark, [(1, 2.0, "a", "Dropout")], "learner_id long, x double, t string, Status string")
+    assert features.select_by_type(df, "numeric", exclude=("learner_id",)).columns == ["x"]
+    assert features.select_by_type(df, "text").columns == ["t"]
+    assert features.select_features(df, ["t", "missing", "x"], exclude=("Status",)).columns == ["t", "x"]
