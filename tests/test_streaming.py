@@ -51,3 +51,27 @@ def test_latest_revisions_stream_with_restart(spark, sf0001):
 
 def test_form_volume_matches_sql(spark, sf0001):
     assert_same(S.form_volume_by_day(spark, sf0001), sf0001, FP.FORM_VOLUME_BY_DAY_SQL)
+
+
+def test_stream_scores_equal_batch_scores(spark, sf0001):
+    from cohortlens.operators import models as M
+    from cohortlens.plans import scoring
+
+    package = scoring.build_package(spark, sf0001)
+    model = M.load_package(spark, package)
+    _, chunks = _landing(spark, sf0001, parts=4)
+    landing = tempfile.mkdtemp(prefix="incoming-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i, c in enumerate(chunks[:2]):
+        _copy_into(spark, c, landing, f"part{i}")
+    S.scores_job(spark, landing, package, f"{work}/log", f"{work}/ck", files_per_trigger=1)
+    for i, c in enumerate(chunks[2:], start=2):
+        _copy_into(spark, c, landing, f"part{i}")
+    S.scores_job(spark, landing, package, f"{work}/log", f"{work}/ck", files_per_trigger=1)
+    got, quarantine = S.current_scores(S.read_log(spark, f"{work}/log"))
+    want, want_q = scoring.score_forms(model, spark.read.parquet(os.path.join(sf0001, "intake_forms.parquet")))
+    cols = ["form_id", "revision", "predicted", "p_dropout", "risk_tier", "risk_band"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+    assert quarantine.count() == want_q.count()
+    ids = got.select("form_id").union(quarantine.select("form_id"))
+    assert ids.distinct().count() == ids.count()
