@@ -208,14 +208,15 @@ def _estimators(family: str, params: dict, n_train: int, seed: int, k: int):
 
 
 def fit(train: DataFrame, family: str, params: dict | None = None, columns=None, seed: int = 42,
-        k_best: int = 20, parallel: bool = True) -> FittedModel:
+        k_best: int = 20, parallel: bool = True, prep: Preparation | None = None) -> FittedModel:
     """Fit preparation and a model of ``family`` on training rows.
 
     ``train`` has the raw feature columns, ``class`` and integer ``label``.
-    The prepared training vectors are persisted for the iterative fits and
-    released afterwards."""
+    A preparation already fitted on the same rows may be passed in (it does
+    not depend on the model's parameters).  The prepared training vectors
+    are persisted for the iterative fits and released afterwards."""
     params = {**DEFAULT_PARAMS[family], **(params or {})}
-    prep = fit_preparation(train, columns, top=k_best)
+    prep = prep or fit_preparation(train, columns, top=k_best)
     stages = prep.stages()
     p = params
     if family == "svm" and p.get("kernel") == "rbf":

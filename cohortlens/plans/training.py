@@ -132,17 +132,33 @@ def _accuracy(pred: DataFrame) -> float:
     return float(r["a"]) if r["a"] is not None else None
 
 
-def cv_scores(train: DataFrame, family: str, params=None, k: int = 5, seed: int = 42, parallel: int = 5):
+def fold_preparations(train: DataFrame, k: int = 5, parallel: int = 5) -> dict:
+    """Preparation of each fold, fitted on the other folds only.
+
+    It depends on the rows, not on the model, so one set serves every trial
+    and family of a search."""
+    feats = _features(train.drop("fold", "split"))
+
+    def one(fold: int):
+        return fold, M.fit_preparation(train.where(F.col("fold") != fold), feats)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(one, range(k)))
+
+
+def cv_scores(train: DataFrame, family: str, params=None, k: int = 5, seed: int = 42, parallel: int = 5,
+              preps: dict | None = None):
     """Fold sizes and accuracies of ``family`` on ``train`` (with its ``fold`` column).
 
-    Each fold's preparation and model are fitted on the other folds only.
-    Folds are fitted concurrently; each fit is its own set of Spark jobs."""
+    Each fold's preparation and model are fitted on the other folds only
+    (``preps`` may hold those preparations already).  Folds are fitted
+    concurrently; each fit is its own set of Spark jobs."""
     feats = _features(train.drop("fold", "split"))
 
     def one(fold: int):
         fit_rows = train.where(F.col("fold") != fold)
         held = train.where(F.col("fold") == fold)
-        model = M.fit(fit_rows, family, params, columns=feats, seed=seed)
+        model = M.fit(fit_rows, family, params, columns=feats, seed=seed, prep=(preps or {}).get(fold))
         pred = M.predict(model, held, keep=["label"])
         n = held.count()
         return fold, n, _accuracy(pred)
@@ -176,7 +192,7 @@ def cross_validate(spark: SparkSession, base: str, family: str = "logistic_regre
     return spark.createDataFrame(rows, "fold int, n bigint, score double, cv_mean double, cv_std double")
 
 
-def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42):
+def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42, preps: dict | None = None):
     """Seeded search: the first half of the trials are random draws from the
     space, later ones redraw around the best so far.  A failing trial is
     recorded with a null score and never stops the search."""
@@ -188,7 +204,7 @@ def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42)
             best = max((o for o in out if o[2] is not None), key=lambda o: o[2])[1]
             params = _near(family, best, rnd)
         try:
-            folds = cv_scores(train, family, params)
+            folds = cv_scores(train, family, params, preps=preps)
             score = _pop_std([s for _, _, s in folds])[0]
         except Exception:
             score = None
@@ -225,7 +241,7 @@ def tune_hyperparameters(spark: SparkSession, base: str, family: str = "logistic
 
     The best trial is refitted on all training rows and saved as a package."""
     train = _folded_train(spark, base)
-    out = tune_trials(train, family, trials, seed)
+    out = tune_trials(train, family, trials, seed, preps=fold_preparations(train))
     frame = _trials_frame(spark, out)
     best = [p for t, p, s in out if s is not None]
     if best:
@@ -258,11 +274,13 @@ def train_compare_default_models(spark: SparkSession, base: str,
     folded = spark.read.parquet(path)
     feats = _features(train)
     n_train, n_test = train.count(), test.count()
+    preps = fold_preparations(folded)
+    full_prep = M.fit_preparation(train, feats)
     rows, models = [], {}
     for fam in families:
-        model = M.fit(train, fam, None, columns=feats)
+        model = M.fit(train, fam, None, columns=feats, prep=full_prep)
         acc, auc = _test_metrics(model, test)
-        mean, std = _pop_std([s for _, _, s in cv_scores(folded, fam)])
+        mean, std = _pop_std([s for _, _, s in cv_scores(folded, fam, preps=preps)])
         model.metrics = {"test_accuracy": acc, "test_auc": auc, "cv_mean": mean, "cv_std": std}
         models[fam] = model
         rows.append([fam, acc, auc, mean, std, n_train, n_test])
@@ -285,15 +303,17 @@ def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, tri
     folded.write.mode("overwrite").parquet(path)
     folded = spark.read.parquet(path)
     feats = _features(train)
+    preps = fold_preparations(folded)
+    full_prep = M.fit_preparation(train, feats)
     rows, models = [], {}
     for fam in families:
         try:
-            out = tune_trials(folded, fam, trials, seed)
+            out = tune_trials(folded, fam, trials, seed, preps=preps)
             scored = [(s, -t, p) for t, p, s in out if s is not None]
             if not scored:
                 raise RuntimeError("every trial failed")
             cv_best, _, params = max(scored)
-            model = M.fit(train, fam, params, columns=feats, seed=seed)
+            model = M.fit(train, fam, params, columns=feats, seed=seed, prep=full_prep)
             acc, auc = _test_metrics(model, test)
             models[fam] = model
             rows.append([fam, "ok", None, json.dumps(params, sort_keys=True), cv_best, acc, auc, len(out)])
