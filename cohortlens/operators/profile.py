@@ -177,35 +177,38 @@ def capped_cells(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     )
 
 
-def _missing_total(df: DataFrame) -> DataFrame:
+def _row_summary(df: DataFrame, target: str) -> DataFrame:
+    """One pass: rows, missing cells, rows per class and classes present."""
+    cls = outcome_class(target)
     total = sum((F.count_if(is_missing(df, c)) for c in df.columns), F.lit(0).cast("long"))
-    return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows"), total.cast("long").alias("missing_cells"))
+    agg = df.agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"), total.cast("long").alias("missing_cells"),
+        *[F.count_if(cls == c).cast("long").alias(f"{c.lower()}_count") for c in CLASSES],
+    )
+    present = sum((F.when(F.col(f"{c.lower()}_count") > 0, 1).otherwise(0) for c in CLASSES), F.lit(0))
+    return agg.withColumn("n_classes", present.cast("int"))
 
 
 def data_health(df: DataFrame, target: str = P.TARGET, k: float = 1.5) -> DataFrame:
     """One-row health card: shape, missing cells, duplicates, cells outside the
     fences and the number of classes present."""
-    base = _missing_total(df)
+    base = _row_summary(df, target)
     dup = duplicate_count(df).select("duplicate_rows")
     cap = capped_cells(df, k=k).agg(F.sum("capped").cast("long").alias("capped_cells"))
-    cls = df.select(outcome_class(target).alias("c")).where(F.col("c").isNotNull()).groupBy("c").agg(
-        F.lit(1).alias("_o")
-    ).agg(F.count(F.lit(1)).cast("int").alias("n_classes"))
-    return base.crossJoin(dup).crossJoin(cap).crossJoin(cls).select(
+    return base.crossJoin(dup).crossJoin(cap).select(
         "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"), "missing_cells", "duplicate_rows",
         F.coalesce(F.col("capped_cells"), F.lit(0).cast("long")).alias("capped_cells"), "n_classes",
+        *[f"{c.lower()}_count" for c in CLASSES],
     )
 
 
 def dashboard_overview(df: DataFrame, target: str = P.TARGET, k: float = 1.5) -> DataFrame:
     """The overview page in one row: health card plus class counts and rates."""
     health = data_health(df, target=target, k=k)
-    cls = outcome_class(target)
-    counts = df.agg(*[F.count_if(cls == c).cast("long").alias(f"{c.lower()}_count") for c in CLASSES])
     rate = F.when(F.col("n_rows") > 0, F.col(f"{EVENT_CLASS.lower()}_count") / F.col("n_rows")).otherwise(
         F.lit(0.0)
     )
-    return health.crossJoin(counts).select(
+    return health.select(
         F.col("n_rows").alias("total_rows"), F.col("n_columns").alias("total_columns"), "missing_cells",
         "duplicate_rows", "capped_cells", F.col("n_classes").alias("class_count"),
         "dropout_count", "enrolled_count", "graduate_count",
