@@ -291,7 +291,7 @@ def train_compare_default_models(spark: SparkSession, base: str,
                                       "cv_std double, n_train bigint, n_test bigint, is_best boolean")
 
 
-def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, trials: int = 2,
+def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, trials: int = 1,
                         seed: int = 42) -> DataFrame:
     """Search each family, refit its best trial, compare on the test split and
     save the winner (by test AUC) as a model package."""
