@@ -285,10 +285,11 @@ def predict(model: FittedModel | PipelineModel, df: DataFrame, kind: str | None
 
 
 def save_package(spark, model: FittedModel, path: str) -> str:
-    """Write the pipeline and a JSON metadata file below ``path``."""
-    model.pipeline.write().overwrite().save(f"{path}/pipeline")
+    """Write the pipeline and a JSON metadata file below ``path``, which must
+    not exist yet (a package is never written over another)."""
+    model.pipeline.write().save(f"{path}/pipeline")
     meta = json.dumps(model.metadata(), default=str)
-    spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.mode("overwrite").json(f"{path}/metadata")
+    spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.mode("errorifexists").json(f"{path}/metadata")
     return path
 
 

@@ -42,7 +42,7 @@ def split_table(spark: SparkSession, base: str, test: float = 0.2, seed: int = 4
     rows = labelled_table(spark, base)
     split = S.stratified_split(rows, "class", test, seed)
     path = new_folder(spark, "split")
-    split.write.mode("overwrite").parquet(path)
+    split.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -172,7 +172,7 @@ def _folded_train(spark: SparkSession, base: str) -> DataFrame:
     train = split.where(F.col("split") == "train").drop("split")
     folded = S.stratified_folds(train, "class", 5, 42)
     path = new_folder(spark, "folds")
-    folded.write.mode("overwrite").parquet(path)
+    folded.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -270,7 +270,7 @@ def train_compare_default_models(spark: SparkSession, base: str,
     test = split.where(F.col("split") == "test").drop("split")
     folded = S.stratified_folds(train, "class", 5, 42)
     path = new_folder(spark, "folds")
-    folded.write.mode("overwrite").parquet(path)
+    folded.write.mode("errorifexists").parquet(path)
     folded = spark.read.parquet(path)
     feats = _features(train)
     n_train, n_test = train.count(), test.count()
@@ -300,7 +300,7 @@ def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, tri
     test = split.where(F.col("split") == "test").drop("split")
     folded = S.stratified_folds(train, "class", 5, 42)
     path = new_folder(spark, "folds")
-    folded.write.mode("overwrite").parquet(path)
+    folded.write.mode("errorifexists").parquet(path)
     folded = spark.read.parquet(path)
     feats = _features(train)
     preps = fold_preparations(folded)

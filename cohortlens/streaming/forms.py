@@ -1,18 +1,20 @@
 """Intake forms as a stream: submission log, current revisions and live scores.
 
 Forms arrive as files in a landing folder.  Each micro-batch is reduced
-(copies collapsed, the highest revision per form kept) and written to its
-own ``batch_id=N`` folder of an append-only log.  Rewriting a batch after a
-failure overwrites the same folder, and the checkpoint records which files
-each batch consumed, so a stop and restart at any point neither loses nor
-duplicates a form.  Readers merge the log on read: the row with the highest
-revision per form wins, whatever order the batches arrived in.
+(copies collapsed, the highest revision per form kept) and written to a new
+``batch_id=N/attempt=...`` folder of an append-only log; nothing is ever
+deleted.  The checkpoint records which files each batch consumed, so a stop
+and restart at any point loses no form, and a batch replayed after a failure
+only adds an identical copy, which every reader collapses: readers merge the
+log on read, and the row with the highest revision per form wins, whatever
+order the batches arrived in.
 ``compact`` folds a log into one snapshot when it grows long.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,8 @@ def run_to_log(stream: DataFrame, reduce, log_dir: str, checkpoint_dir: str, ava
     Returns the started query; with ``available_now`` it processes what is
     there and stops."""
     def write(batch: DataFrame, batch_id: int):
-        reduce(batch).write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        reduce(batch).write.mode("errorifexists").parquet(f"{log_dir}/batch_id={batch_id}/attempt={attempt}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -52,7 +55,7 @@ def run_to_log(stream: DataFrame, reduce, log_dir: str, checkpoint_dir: str, ava
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.parquet(log_dir).drop("batch_id")
+    return spark.read.parquet(log_dir).drop("batch_id", "attempt")
 
 
 def current_from_log(log: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def current_from_log(log: DataFrame) -> DataFrame:
 
 def compact(spark: SparkSession, log_dir: str, out_dir: str) -> str:
     """Fold a log into one snapshot holding only the current revision per form."""
-    current_from_log(read_log(spark, log_dir)).write.mode("overwrite").parquet(f"{out_dir}/batch_id=0")
+    snapshot = f"{out_dir}/batch_id=0/attempt=snapshot"
+    current_from_log(read_log(spark, log_dir)).write.mode("errorifexists").parquet(snapshot)
     return out_dir
 
 
@@ -134,5 +138,5 @@ def stream_score_intake_forms(spark: SparkSession, base: str, package: str | Non
     root = new_folder(spark, "form-scores")
     scores_job(spark, base, path, f"{root}/log", f"{root}/checkpoint")
     scores, quarantine = current_scores(read_log(spark, f"{root}/log"))
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     return scores.select("form_id", "revision", "learner_id", "predicted", *M.PROB_NAMES, "risk_tier", "risk_band")
