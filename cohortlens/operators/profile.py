@@ -7,7 +7,7 @@ Per-column statistics are computed in a single aggregate over the wide row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -15,6 +15,7 @@ from .. import presets as P
 from ..functions.columns import (
     CLASSES, EVENT_CLASS, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
 )
+from ..functions.ranking import ordered_position
 from ..functions.quantiles import (
     fences_from_counts, quantiles_from_counts, value_counts_long,
 )
@@ -229,14 +230,19 @@ def preview(df: DataFrame, n: int = 10, status: str = "All", id_col: str = P.ID,
 def value_counts(df: DataFrame, col: str = P.TARGET) -> DataFrame:
     """Count and percent of each non-null value, with its frequency position.
 
-    The position window runs over the aggregated value counts (one row per
-    distinct value), never over the fact table."""
+    Positions are exact and consecutive (count descending, value ascending)
+    and computed in buckets of ``(count, first two characters)``, an order
+    consistent with the ranking, so no single task ranks every distinct
+    value; the total is a one-row aggregate broadcast back."""
     counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("value")).agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
-    total = F.sum("n").over(Window.partitionBy())
-    pos = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("value")))
-    return counts.select("value", "n", (100.0 * F.col("n") / total).alias("percent"), pos.cast("int").alias("position"))
+    total = counts.agg(F.sum("n").alias("_total"))
+    bucket = F.struct((-F.col("n")).alias("a"), F.substring("value", 1, 2).alias("b"))
+    ranked = ordered_position(counts, [F.desc("n"), F.asc("value")], bucket)
+    return ranked.crossJoin(F.broadcast(total)).select(
+        "value", "n", (100.0 * F.col("n") / F.col("_total")).alias("percent"), F.col("position").cast("int")
+    )
 
 
 def approx_quantiles(df: DataFrame, cols=None, probs=(0.25, 0.5, 0.75), eps: float = 0.01) -> DataFrame:

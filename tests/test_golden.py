@@ -125,3 +125,17 @@ def test_column_selection(spark):
     assert features.select_by_type(df, "numeric", exclude=("learner_id",)).columns == ["x"]
     assert features.select_by_type(df, "text").columns == ["t"]
     assert features.select_features(df, ["t", "missing", "x"], exclude=("Status",)).columns == ["t", "x"]
+
+
+def test_value_counts_positions_many_values(spark):
+    import random
+    rnd = random.Random(3)
+    # Made-up codes with many ties in their counts, spread over many prefixes.
+    vals = [f"{rnd.choice('abcxyz')}{rnd.randint(0, 40)}" for _ in range(3000)]
+    df = _df(spark, [(v,) for v in vals], "Status string")
+    got = {r["value"]: (r["n"], r["position"]) for r in profile.value_counts(df).collect()}
+    counts = {}
+    for v in vals:
+        counts[v] = counts.get(v, 0) + 1
+    order = sorted(counts, key=lambda v: (-counts[v], v.encode()))
+    assert got == {v: (counts[v], i + 1) for i, v in enumerate(order)}
