@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import CLASSES, clean_double, explode_rows, long_form, outcome_class, round_half_even
-from ..functions.quantiles import exact_quantiles, exact_quantiles_long
+from ..functions.quantiles import exact_quantiles, exact_quantiles_long, quantiles_from_counts
 
 
 def _classed_long(df: DataFrame, cols, target: str) -> DataFrame:
@@ -23,29 +23,36 @@ def _classed_long(df: DataFrame, cols, target: str) -> DataFrame:
 
 
 def grouped_stats(df: DataFrame, cols=P.KEY_NUMERIC, target: str = P.TARGET, digits: int = 2) -> DataFrame:
-    """Per class and column: count, mean, exact median, sample std, min, max."""
+    """Per class and column: count, mean, exact median, sample std, min, max.
+
+    All from one table of counts per (class, column, value): a single scan of
+    the fact table, with two-pass moments over the distinct values."""
     cols = list(cols)
-    long = _classed_long(df, cols, target)
-    moments = long.groupBy("class", "column_name").agg(
-        F.count(F.lit(1)).cast("long").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    med = exact_quantiles_long(long, [0.5], keys=["class", "column_name"]).select(
-        "class", "column_name", F.col("value").alias("median")
-    )
+    keys = ["class", "column_name"]
+    counts = _classed_long(df, cols, target).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    first = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    # One row per class and column: a bounded broadcast.
+    dev = counts.join(F.broadcast(first.select(*keys, "mean")), keys).groupBy(*keys).agg(
+        F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss"))
+    med = quantiles_from_counts(counts, [0.5], keys).select(*keys, F.col("value").alias("median"))
     # Classes present whose values are all null still get a row with count 0.
     present = df.select(outcome_class(target).alias("class")).where(F.col("class").isNotNull()).groupBy(
         "class").agg(F.lit(1).alias("_o"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     spine = present.select("class").crossJoin(F.broadcast(names))
-    out = spine.join(moments, ["class", "column_name"], "left").join(med, ["class", "column_name"], "left")
+    out = spine.join(first, keys, "left").join(dev, keys, "left").join(med, keys, "left")
+    std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
 
     def r(c):
-        return round_half_even(F.col(c), digits).alias(c)
+        return round_half_even(c, digits)
 
     return out.select(
-        "class", "column_name", F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"),
-        r("mean"), r("median"), r("std"), r("min"), r("max"),
+        "class", "column_name", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"),
+        r(F.col("mean")).alias("mean"), r(F.col("median")).alias("median"), r(std).alias("std"),
+        r(F.col("min")).alias("min"), r(F.col("max")).alias("max"),
     )
 
 
