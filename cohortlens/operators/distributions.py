@@ -159,11 +159,13 @@ def grouped_histogram(
 
 
 def box_summary(df: DataFrame, col: str = P.AGE, target: str = P.TARGET, k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier count overall ('All') and per class."""
+    """Quartiles, whiskers and outlier count overall ('All') and per class,
+    all from one table of counts per (group, value)."""
     vals = df.select(
         F.explode(F.array(F.lit("All"), outcome_class(target))).alias("group"), clean_double(col).alias("value")
     ).where(F.col("group").isNotNull() & F.col("value").isNotNull())
-    q = exact_quantiles_long(vals, [0.25, 0.5, 0.75], keys=["group"]).groupBy("group").agg(
+    counts = vals.groupBy("group", "value").agg(F.count(F.lit(1)).alias("_c"))
+    q = quantiles_from_counts(counts, [0.25, 0.5, 0.75], ["group"]).groupBy("group").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
           for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )
@@ -171,13 +173,14 @@ def box_summary(df: DataFrame, col: str = P.AGE, target: str = P.TARGET, k: floa
     fences = q.select("group", "q1", "median", "q3",
                       (F.col("q1") - k * iqr).alias("_lo"), (F.col("q3") + k * iqr).alias("_hi"))
     # One row per group (at most four), so the broadcast is bounded.
-    joined = vals.join(F.broadcast(fences), "group")
+    joined = counts.join(F.broadcast(fences), "group")
     v = F.col("value")
     agg = joined.groupBy("group").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).cast("long").alias("n_outliers"),
-        F.count(F.lit(1)).cast("long").alias("n"),
+        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_c")).otherwise(F.lit(0)))
+        .cast("long").alias("n_outliers"),
+        F.sum("_c").cast("long").alias("n"),
     )
     return fences.join(agg, "group").select(
         "group", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers", "n"
