@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_folder
 from ..sources.tables import read_table
-from . import language_id, packing, secrets, sharding, token_store
+from . import decontaminate, language_id, near_dup, neighbours, packing, secrets, sharding, token_store
 from .tokens import read_tokenizer
 
 END_OF_TEXT = 2
@@ -49,3 +49,19 @@ def place_on_shards(spark: SparkSession, base: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     """The token batch of every piece of every document."""
     return packing.pack(spark, read_table(spark, base, "documents"), read_tokenizer())
+
+
+def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dup.classes(spark, read_table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it stands or with other numbers, names and units."""
+    return decontaminate.find(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, base, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
