@@ -27,7 +27,9 @@ SIMILAR = 0.8       # least share of shingles in common
 REGISTERS, BAND = 64, 4
 # Two similar texts differ in about 6 of 64 sketch bits; more than 18 has a chance of about 1 in 100,000.
 APART = 18
-SIGNATURE = "doc_id long, content binary, n int, sketch long, bands array<long>"
+# Parities of the shingles in each of 1,024 cells: two texts differ in no more cells than in shingles.
+CELLS = 1024
+SIGNATURE = "doc_id long, content binary, n int, sketch long, bands array<long>, parity array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -81,7 +83,10 @@ def _signatures(batches):
             sets = [shingles(t) for t in texts]
             n = np.array([len(s) for s, _ in sets])
             weight = 1 + np.log(np.concatenate([c for _, c in sets]))
-            won = registers(np.repeat(np.arange(len(n)), n), np.concatenate([s for s, _ in sets]), weight, len(n))
+            doc, element = np.repeat(np.arange(len(n)), n), np.concatenate([s for s, _ in sets])
+            cells = doc * CELLS + (_mix(element) % np.uint64(CELLS)).astype(np.int64)
+            parity = np.packbits((np.bincount(cells, minlength=len(n) * CELLS) & 1).astype(bool)).view(np.int64)
+            won = registers(doc, element, weight, len(n))
             sketch = np.packbits((_mix(won) & np.uint64(1)).astype(bool), axis=1).view(">i8")[:, 0].astype(np.int64)
             bands = np.zeros((len(n), REGISTERS // BAND), dtype=np.uint64)
             for i in range(BAND):
@@ -90,7 +95,9 @@ def _signatures(batches):
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(full)).astype(np.int32), bands[n > 0].ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(a, b - a), pa.array([hashlib.md5(t.encode()).digest() for t in texts], pa.binary()),
-                pa.array(n, pa.int32()), pa.array(sketch), lists], ["doc_id", "content", "n", "sketch", "bands"])
+                pa.array(n, pa.int32()), pa.array(sketch), lists,
+                pa.ListArray.from_arrays(np.arange(0, len(parity) + 1, CELLS // 64, dtype=np.int32), parity),
+            ], ["doc_id", "content", "n", "sketch", "bands", "parity"])
 
 
 def _similar(batches):
@@ -130,6 +137,12 @@ def _may_be_similar(x: str, y: str):
     return near & (size(F.least) >= SIMILAR * size(F.greatest))
 
 
+def _not_too_different(x: str, y: str):
+    """False only if the texts differ in more shingles than similar texts of their sizes can."""
+    cells = sum(F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(CELLS // 64))
+    return cells * (1 + SIMILAR) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (1 - SIMILAR) + 1e-6
+
+
 def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: documents linked by similarity share the least id among them.
 
@@ -140,10 +153,11 @@ def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signatures, SIGNATURE).write.parquet(path)
     signed = spark.read.schema(SIGNATURE).parquet(path)
     copies = signed.groupBy("content").agg(F.min("doc_id").alias("node"))
-    path = new_folder(spark, "band-members")
-    (signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
-     .where("node is not null").select("node", "n", "sketch", F.explode("bands").alias("band")).write.parquet(path))
-    members = spark.read.schema("node long, n int, sketch long, band long").parquet(path)
+    path = new_folder(spark, "distinct-texts")
+    (signed.groupBy("content").agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n", "sketch", "bands", "parity")))
+     .where("node is not null").drop("content").write.parquet(path))
+    nodes = spark.read.schema("node long, n int, sketch long, bands array<long>, parity array<long>").parquet(path)
+    members = nodes.select("node", "n", "sketch", F.explode("bands").alias("band"))
     # Each band value has a hub, another one in each band; all its texts are compared with the hub first.
     hubs = (members.groupBy("band").agg(F.min_by(F.struct("node", "n", "sketch"), F.xxhash64("node", "band")).alias("hub"), F.count("*").alias("size"))
             .where("size > 1").select("band", "hub.*"))
@@ -153,15 +167,16 @@ def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     _verified(spark, docs, first).write.parquet(links)
     found = components(spark, spark.read.schema("a long, b long").parquet(links))
     # Texts not linked to their hub are compared with all others of the band that are not linked to them yet.
-    path = new_folder(spark, "open-members")
-    own = F.coalesce("component", "node").alias("component")
-    (members.join(hubs.select("band", F.col("node").alias("hub")), "band").join(found, "node", "left").select("node", "n", "sketch", "band", "hub", own)
-     .write.parquet(path))
-    placed = spark.read.schema("node long, n int, sketch long, band long, hub long, component long").parquet(path)
-    hub_at = placed.where("node = hub").select("band", F.col("component").alias("main"))
-    apart = placed.join(hub_at, "band").where("component != main")
-    rest = (apart.alias("x").join(placed.alias("y"), "band")
-            .where((F.col("x.component") != F.col("y.component")) & (F.col("y.node") != F.col("y.hub")) & _may_be_similar("x", "y"))
+    path = new_folder(spark, "shared-bands")
+    (members.join(hubs.select("band", F.col("node").alias("hub")), "band").join(found, "node", "left")
+     .select("node", "band", "hub", F.coalesce("component", "node").alias("component")).write.parquet(path))
+    placed = spark.read.schema("node long, band long, hub long, component long").parquet(path)
+    main = placed.where("node = hub").select("band", F.col("component").alias("main")).distinct()
+    apart = placed.join(main, "band").where("component != main").select("node", "band", "component")
+    split = placed.where("node != hub").join(apart.select("band").distinct(), "band", "left_semi").select("node", "band", "component")
+    looks = nodes.select("node", "n", "sketch", "parity")
+    rest = (apart.join(looks, "node").alias("x").join(split.join(looks, "node").alias("y"), "band")
+            .where((F.col("x.component") != F.col("y.component")) & _may_be_similar("x", "y") & _not_too_different("x", "y"))
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
     _verified(spark, docs, rest).write.mode("append").parquet(links)
     found = components(spark, spark.read.schema("a long, b long").parquet(links))
