@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_folder
 from ..sources.tables import read_table
-from . import decontaminate, language_id, near_dup, neighbours, packing, secrets, sharding, token_store
+from . import decontaminate, language_id, near_dup, neighbours, packing, repeats, secrets, sharding, token_store
 from .tokens import read_tokenizer
 
 END_OF_TEXT = 2
@@ -65,3 +65,10 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, base, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What every document loses when passages of 50 bytes that an earlier one holds are removed."""
+    cut = repeats.remove(read_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
