@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by sorting suffixes.
 
-Every stretch of ``length`` bytes is filed under the 8-byte string in it with
+Every stretch of ``length`` bytes is filed under the 16-byte string in it with
 the least hash, so equal stretches meet in one bucket at the cost of a few
-bytes each.  A bucket sorts its suffixes by multikey comparison of 8 bytes at
-a time: a shallow pass drops all that differ early, and only groups with a
+bytes each.  A bucket leaves out what is filed under a string that only one
+document has, and sorts the other suffixes by multikey comparison of 8 bytes at a time: a shallow pass drops all that differ early, and only groups with a
 long common prefix are sorted on to the full length.
 """
 
@@ -19,19 +19,24 @@ from pyspark.sql import functions as F
 from .near_dup import _mix
 from .tokens import text_runs
 
-SEED = 8                   # bytes of the string a stretch is filed under
+SEED, WORD = 16, 8         # bytes of the string a stretch is filed under, and bytes compared at once
 RUN = 2_000_000            # bytes of text a task cuts up at once
 BUCKET = 7_500_000         # bytes of text for each bucket
 SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-_PACKED = ("docs", "starts", "counts", "text", "spans")
+_PACKED = ("docs", "starts", "counts", "seeds", "text", "spans")
 
 
 def _words_at(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from every position on, as one number."""
-    padded = np.append(data, np.zeros(SEED, dtype=np.uint8))
+    padded = np.append(data, np.zeros(WORD, dtype=np.uint8))
     return np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
 
 
+def _seed_hash(words: np.ndarray, at=slice(None)) -> np.ndarray:
+    """A hash of the 16 bytes from each position on."""
+    return _mix(words[at] + _mix(np.append(words[WORD:], np.zeros(WORD, dtype=np.uint64))[at]))
+
+
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of all ranges in a row."""
     ends = np.cumsum(sizes)
@@ -39,11 +44,11 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, borders: np.ndarray, length: int):
-    """Start, number and filing hash of neighbouring stretches that are filed under the same string."""
+    """Start, number, filing string and its hash of neighbouring stretches that are filed under the same string."""
     n = len(data) - length + 1
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64),)
-    hashed = _mix(_words_at(data))
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+    hashed = _seed_hash(_words_at(data))
     bits = np.uint64(len(data).bit_length())
     least, width, wanted = (hashed >> bits << bits) | np.arange(len(data), dtype=np.uint64), 1, length - SEED + 1
     while width < wanted:
@@ -58,7 +63,7 @@ def stretches(data: np.ndarray, borders: np.ndarray, length: int):
     new = np.append(True, (seed[1:] != seed[:-1]) | ~inside[:n - 1])
     last = np.append(new[1:], True) | ~inside[1:]
     starts, ends = np.flatnonzero(new & inside[:n]), np.flatnonzero(last & inside[:n])
-    return starts, ends - starts + 1, _mix(hashed[seed[starts]])
+    return starts, ends - starts + 1, seed[starts], _mix(hashed[seed[starts]])
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -79,7 +84,7 @@ def _file(length: int, buckets: int):
                 part, ids = texts.slice(a, b - a), batch.column(0).slice(a, b - a).to_numpy()
                 data = np.frombuffer(b"".join(part.to_pylist()), dtype=np.uint8)
                 borders = np.append(0, np.cumsum(pc.binary_length(part).to_numpy()))
-                starts, counts, filed = stretches(data, borders, length)
+                starts, counts, seeds, filed = stretches(data, borders, length)
                 if not len(starts):
                     continue
                 doc = np.searchsorted(borders, starts, side="right") - 1
@@ -100,7 +105,8 @@ def _file(length: int, buckets: int):
                     own = order[edges[k]:edges[k + 1]]
                     if len(own) or k == 0:
                         rows.append((k, pack(np.diff(ids[doc[own]], prepend=0).astype(np.int64).tobytes()), pack(at[own].astype(np.int32).tobytes()),
-                                     pack(counts[own].astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
+                                     pack(counts[own].astype(np.uint8).tobytes()),
+                                     pack((seeds[own] - starts[own]).astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
                                      pack(spans.astype(np.int64).tobytes() if k == 0 else b"")))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", *_PACKED])
 
@@ -111,7 +117,7 @@ def equal_suffixes(data: np.ndarray, at: np.ndarray, length: int):
     """Groups of two or more positions whose next ``length`` bytes are equal: the order of the positions and each group's start in it."""
     words = _words_at(data)
     order, group = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
-    for offset in [*range(0, length - SEED, SEED), length - SEED]:
+    for offset in [*range(0, length - WORD, WORD), length - WORD]:
         key = words[at[order] + offset]
         rank = np.lexsort((key, group)) if offset else np.argsort(key)
         order, group, key = order[rank], group[rank], key[rank]
@@ -130,8 +136,15 @@ def _settle(length: int):
         data = np.concatenate(column("text", np.uint8))
         done = np.concatenate([s.reshape(3, -1) for s in column("spans", np.int64)], axis=1)
         sizes = counts + length - 1
+        offsets = np.cumsum(sizes) - sizes
+        seed = _seed_hash(_words_at(data), offsets + np.concatenate(column("seeds", np.uint8)))
+        order = np.lexsort((docs, seed))
+        group = np.flatnonzero(np.append(True, seed[order[1:]] != seed[order[:-1]])[:len(order)])
+        last = np.append(group[1:], len(order))[:len(group)] - 1
+        shared = order[np.repeat(docs[order[group]] != docs[order[last]], last - group + 1)]
+        docs, starts, counts, offsets = docs[shared], starts[shared], counts[shared], offsets[shared]
         piece = np.repeat(np.arange(len(counts)), counts)
-        order, group = equal_suffixes(data, _gather(np.cumsum(sizes) - sizes, counts), length)
+        order, group = equal_suffixes(data, _gather(offsets, counts), length)
         found = np.zeros(len(piece), dtype=bool)
         if len(order):
             owner = docs[piece[order]]
