@@ -39,7 +39,7 @@ def ordered_position(df: DataFrame, order: list[Column], bucket: Column, partiti
     inner = F.row_number().over(Window.partitionBy(*partition, "_bucket").orderBy(*order))
     ranked = with_b.withColumn("_inner", inner)
     out = ranked.join(offsets.select(*partition, "_bucket", "_boff"), partition + ["_bucket"])
-    return out.withColumn("position", (F.col("_boff") + F.col("_inner")).cast("int")).drop(
+    return out.withColumn("position", (F.col("_boff") + F.col("_inner"))).drop(
         "_bucket", "_boff", "_inner"
     )
 

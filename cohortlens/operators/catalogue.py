@@ -100,7 +100,7 @@ def at_risk_list(scores: DataFrame, learners: DataFrame, programmes: DataFrame,
     bucket = F.struct((-p).alias("np"), F.floor(F.col(P.ID) / F.lit(1 << 20)).alias("ib"))
     ranked = ordered_position(full, [F.desc("p_dropout"), F.asc(P.ID)], bucket)
     return ranked.select(P.ID, "p_dropout", "predicted", F.col("course").cast("int").alias("course"), "programme",
-                         "position")
+                         F.col("position").cast("int").alias("position"))
 
 
 def programme_risk_summary(scores: DataFrame, learners: DataFrame, programmes: DataFrame, run,

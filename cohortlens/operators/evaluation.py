@@ -68,7 +68,7 @@ def _auc_from(counts: DataFrame, model_keys) -> DataFrame:
         F.max("P").cast("long").alias("n_pos"), F.max("N").cast("long").alias("n_neg"), F.sum(wins).alias("_w")
     )
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return per.select(*keys, "n_pos", "n_neg", F.when(ok, F.col("_w") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+    return per.select(*keys, "n_pos", "n_neg", F.when(ok, F.col("_w") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def auc_binary(pred: DataFrame, positive: str = EVENT_CLASS, model: str = "run_id", label: str = "label_class",

@@ -50,6 +50,7 @@ DEFAULT_PARAMS = {
 }
 
 PROB_NAMES = ("p_dropout", "p_enrolled", "p_graduate")
+FIT_PARTITIONS = 32  # of the training rows; the same on every cluster, as trees depend on it
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib builds
 
 
@@ -208,13 +209,15 @@ def _estimators(family: str, params: dict, n_train: int, seed: int, k: int):
 
 
 def fit(train: DataFrame, family: str, params: dict | None = None, columns=None, seed: int = 42,
-        k_best: int = 20, parallel: bool = True, prep: Preparation | None = None) -> FittedModel:
+        k_best: int = 20, parallel: bool = True, prep: Preparation | None = None, vectors: DataFrame | None = None) -> FittedModel:
     """Fit preparation and a model of ``family`` on training rows.
 
     ``train`` has the raw feature columns, ``class`` and integer ``label``.
     A preparation already fitted on the same rows may be passed in (it does
-    not depend on the model's parameters).  The prepared training vectors
-    are persisted for the iterative fits and released afterwards."""
+    not depend on the model's parameters), and so may the rows that
+    :func:`training_vectors` made with it.  Rows are placed and ordered by
+    their own hash, so a fit depends on the rows and the seed alone.  A class
+    without rows gets probability 0."""
     params = {**DEFAULT_PARAMS[family], **(params or {})}
     prep = prep or fit_preparation(train, columns, top=k_best)
     stages = prep.stages()
@@ -225,38 +228,49 @@ def fit(train: DataFrame, family: str, params: dict | None = None, columns=None,
                                                          outputCol="features")]
     prep_model = PipelineModel(stages=stages)
     k = len(CLASSES)
-    vec = _binary_labels(prep_model.transform(train), k).select(
-        "features", "label", *[f"_y{i}" for i in range(k)]
-    )
+    shared = vectors is not None and family != "svm"
+    vec = vectors if shared else training_vectors(train, prep_model)
     if family == "svm":
-        fit_part = vec.where(F.rand(seed) >= 0.2)
-        cal_part = vec.where(F.rand(seed) < 0.2)
+        held_out = F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(5)) == 0
+        fit_part, cal_part = vec.where(~held_out), vec.where(held_out)
     else:
         fit_part, cal_part = vec, None
-    fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
+    if not shared:
+        fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = fit_part.count()
-        kind, ests = _estimators(family, params, n_train, seed, k)
+        sizes = {r["label"]: r["count"] for r in fit_part.groupBy("label").count().collect()}
+        kind, ests = _estimators(family, params, sum(sizes.values()), seed, k)
+        present = sorted(sizes) if kind == "ovr" else [0]
+        ests = [ests[i] for i in present]
         if parallel and len(ests) > 1:
             with ThreadPoolExecutor(max_workers=len(ests)) as pool:
                 models = list(pool.map(lambda e: e.fit(fit_part), ests))
         else:
             models = [e.fit(fit_part) for e in ests]
         if family == "svm":
-            models = models + _platt(models, cal_part, k)
+            models = models + _platt(models, cal_part, present)
     finally:
-        fit_part.unpersist()
+        if not shared:
+            fit_part.unpersist()
     pipeline = PipelineModel(stages=stages + models)
     return FittedModel(family, params, prep, pipeline, kind, seed=seed)
 
 
-def _platt(svms, cal: DataFrame, k: int):
+def training_vectors(train: DataFrame, prep_model: PipelineModel) -> DataFrame:
+    """Prepared rows for fitting, in a placement and order that only the rows decide."""
+    keyed = train.withColumn("_row", F.xxhash64(*train.columns))
+    return (_binary_labels(prep_model.transform(keyed), len(CLASSES))
+            .select("_row", "features", "label", *[f"_y{i}" for i in range(len(CLASSES))])
+            .repartition(FIT_PARTITIONS, "_row").sortWithinPartitions("_row"))
+
+
+def _platt(svms, cal: DataFrame, classes):
     """Calibrate each class's margin on held-out rows with a logistic fit."""
     scored = cal
     for m in svms:
         scored = m.transform(scored)
     cal_models = []
-    for i in range(k):
+    for i in classes:
         lr = LogisticRegression(labelCol=f"_y{i}", featuresCol=f"raw_{i}", regParam=1e-6, maxIter=200,
                                 probabilityCol=f"prob_{i}", rawPredictionCol=f"cal_raw_{i}",
                                 predictionCol=f"cal_pred_{i}", family="binomial")
@@ -273,9 +287,9 @@ def predict(model: FittedModel | PipelineModel, df: DataFrame, kind: str | None
     k = len(CLASSES)
     if kind == "multiclass":
         arr = vector_to_array(F.col("prob_all"))
-        raw = [F.element_at(arr, i + 1) for i in range(k)]
+        raw = [F.coalesce(F.get(arr, F.lit(i)), F.lit(0.0)) for i in range(k)]
     else:
-        raw = [F.element_at(vector_to_array(F.col(f"prob_{i}")), 2) for i in range(k)]
+        raw = [F.element_at(vector_to_array(F.col(f"prob_{i}")), 2) if f"prob_{i}" in out.columns else F.lit(0.0) for i in range(k)]
     total = sum(raw[1:], raw[0])
     probs = [F.when(total > 0, r / total).otherwise(F.lit(1.0 / k)) for r in raw]
     out = out.select(*keep, *[p.alias(n) for p, n in zip(probs, PROB_NAMES)])

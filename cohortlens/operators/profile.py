@@ -136,26 +136,15 @@ def categorical_profile(df: DataFrame, cols=P.CATEGORICAL_CODES) -> DataFrame:
 def low_cardinality_columns(df: DataFrame, below: int = 20, cols=None) -> DataFrame:
     """Numeric columns with fewer than ``below`` distinct non-null values.
 
-    A sketch (``approx_count_distinct``) first rules out the columns that are
-    clearly high-cardinality; only the candidates are counted exactly, so a
-    continuous column never shuffles all of its distinct values.  The sketch
-    result is one number per column, collected to pick the candidates.
+    A column without values has none.  Values are combined map-side, so the
+    shuffle carries each distinct value once per task.
     """
     cols = list(cols or numeric_columns(df))
-    long = long_form(df, cols)
-    # One sketch per column group (not one wide row of sketches); linear
-    # counting makes small cardinalities nearly exact.
-    est = {r["column_name"]: r["a"] for r in
-           long.groupBy("column_name").agg(F.approx_count_distinct("value", 0.05).alias("a")).collect()}
-    candidates = [c for c in cols if c in est and est[c] < below * 1.5 + 10]
-    spark = df.sparkSession
-    if not candidates:
-        return spark.createDataFrame([], "column_name string, n_distinct bigint")
-    long = long_form(df, candidates)
-    exact = long.groupBy("column_name", "value").agg(F.lit(1).alias("_o")).groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("long").alias("n_distinct")
-    )
-    return exact.where(F.col("n_distinct") < below)
+    counted = long_form(df, cols).groupBy("column_name", "value").agg(F.lit(1).alias("_o")).groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")).where(F.col("n_distinct") < below)
 
 
 def capped_cells(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
@@ -266,7 +255,7 @@ def approx_quantiles(df: DataFrame, cols=None, probs=(0.25, 0.5, 0.75), eps: flo
     )
 
 
-def approx_distinct_by(df: DataFrame, by: str = P.COURSE, of: str = P.ID, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_by(df: DataFrame, by: str = P.COURSE, of: str = P.ID, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``of`` values per ``by`` group."""
     return df.groupBy(F.col(by).alias("course")).agg(
         F.approx_count_distinct(of, rsd).cast("long").alias("approx_learners")

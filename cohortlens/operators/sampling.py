@@ -32,9 +32,10 @@ def class_quotas(counts: DataFrame, test: float) -> DataFrame:
     w_all = Window.partitionBy()
     n = F.sum("n_c").over(w_all)
     t = F.ceil(F.lit(test) * n)
-    exact = t * F.col("n_c") / n
-    base = counts.select("class", "n_c", F.floor(exact).alias("q0"), (exact - F.floor(exact)).alias("frac"),
-                         t.alias("T"))
+    # Wide decimals: the product of two row counts does not fit 64 bits.
+    wide = lambda c: c.cast("decimal(19,0)")
+    base = counts.select("class", "n_c", t.alias("T"), wide(n).alias("n"), (wide(t) * wide(F.col("n_c"))).alias("share")).select(
+        "class", "n_c", "T", F.expr("share div n").alias("q0"), (F.col("share") % F.col("n")).alias("frac"))
     # These windows run over one row per class.
     extra = F.col("T") - F.sum("q0").over(w_all)
     rank = F.row_number().over(Window.orderBy(F.desc("frac"), F.asc("class")))

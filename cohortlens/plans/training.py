@@ -11,11 +11,12 @@ import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.columns import label_class, numeric_columns
+from ..functions.columns import CLASSES, label_class, numeric_columns
 from ..operators import evaluation as E, features as FE, models as M, sampling as S
 from ..session import new_folder
 from ..sources.tables import learners
@@ -132,6 +133,20 @@ def _accuracy(pred: DataFrame) -> float:
     return float(r["a"]) if r["a"] is not None else None
 
 
+def _two_class_auc(pred: DataFrame, labels: list) -> float | None:
+    """ROC AUC of the later of two classes; None if a class has no rows."""
+    positive = CLASSES[labels[-1]]
+    named = pred.withColumn("run_id", F.lit(1)).withColumn("label_class", label_class(F.col("label")))
+    found = E.auc_binary(named, positive).first()
+    return found["auc"] if found else None
+
+
+def fold_vectors(train: DataFrame, preps: dict) -> dict:
+    """The prepared training rows of each fold, persisted for all trials of a search."""
+    return {fold: M.training_vectors(train.where(F.col("fold") != fold), PipelineModel(stages=prep.stages())).persist()
+            for fold, prep in preps.items()}
+
+
 def fold_preparations(train: DataFrame, k: int = 5, parallel: int = 5) -> dict:
     """Preparation of each fold, fitted on the other folds only.
 
@@ -147,21 +162,25 @@ def fold_preparations(train: DataFrame, k: int = 5, parallel: int = 5) -> dict:
 
 
 def cv_scores(train: DataFrame, family: str, params=None, k: int = 5, seed: int = 42, parallel: int = 5,
-              preps: dict | None = None):
-    """Fold sizes and accuracies of ``family`` on ``train`` (with its ``fold`` column).
+              preps: dict | None = None, vectors: dict | None = None):
+    """Fold sizes and scores of ``family`` on ``train`` (with its ``fold`` column).
+
+    The score is accuracy, or ROC AUC if ``train`` has no more than two classes.
 
     Each fold's preparation and model are fitted on the other folds only
     (``preps`` may hold those preparations already).  Folds are fitted
     concurrently; each fit is its own set of Spark jobs."""
     feats = _features(train.drop("fold", "split"))
+    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
 
     def one(fold: int):
         fit_rows = train.where(F.col("fold") != fold)
         held = train.where(F.col("fold") == fold)
-        model = M.fit(fit_rows, family, params, columns=feats, seed=seed, prep=(preps or {}).get(fold))
+        model = M.fit(fit_rows, family, params, columns=feats, seed=seed, prep=(preps or {}).get(fold),
+                      vectors=(vectors or {}).get(fold))
         pred = M.predict(model, held, keep=["label"])
         n = held.count()
-        return fold, n, _accuracy(pred)
+        return fold, n, _accuracy(pred) if len(labels) > 2 else _two_class_auc(pred, labels)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return sorted(pool.map(one, range(k)))
@@ -192,23 +211,29 @@ def cross_validate(spark: SparkSession, base: str, family: str = "logistic_regre
     return spark.createDataFrame(rows, "fold int, n bigint, score double, cv_mean double, cv_std double")
 
 
-def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42, preps: dict | None = None):
+def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42, preps: dict | None = None,
+                vectors: dict | None = None):
     """Seeded search: the first half of the trials are random draws from the
     space, later ones redraw around the best so far.  A failing trial is
-    recorded with a null score and never stops the search."""
+    recorded with a null score and never stops the search.  All trials are
+    written with their fold scores to the shared folder."""
     rnd = random.Random(f"{seed}:{family}")
-    out = []
+    out, record = [], []
     for t in range(1, trials + 1):
         params = M.sample_params(family, rnd)
         if t > (trials + 1) // 2 and any(s is not None for _, _, s in out):
             best = max((o for o in out if o[2] is not None), key=lambda o: o[2])[1]
             params = _near(family, best, rnd)
         try:
-            folds = cv_scores(train, family, params, preps=preps)
+            folds = cv_scores(train, family, params, preps=preps, vectors=vectors)
             score = _pop_std([s for _, _, s in folds])[0]
         except Exception:
-            score = None
+            folds, score = [], None
         out.append((t, params, score))
+        record.append((family, t, json.dumps(params, sort_keys=True), [s for _, _, s in folds], score))
+    train.sparkSession.createDataFrame(
+        record, "family string, trial int, params string, fold_scores array<double>, score double",
+    ).write.parquet(new_folder(train.sparkSession, f"trials-{family}"))
     return out
 
 
@@ -236,12 +261,16 @@ def _trials_frame(spark, trials) -> DataFrame:
 
 
 def tune_hyperparameters(spark: SparkSession, base: str, family: str = "logistic_regression",
-                         trials: int = 6, seed: int = 42) -> DataFrame:
+                         trials: int = 20, seed: int = 42) -> DataFrame:
     """Every trial of a seeded cross-validated search of one family, best marked.
 
     The best trial is refitted on all training rows and saved as a package."""
     train = _folded_train(spark, base)
-    out = tune_trials(train, family, trials, seed, preps=fold_preparations(train))
+    preps = fold_preparations(train)
+    vectors = fold_vectors(train, preps)
+    out = tune_trials(train, family, trials, seed, preps, vectors)
+    for rows in vectors.values():
+        rows.unpersist()
     frame = _trials_frame(spark, out)
     best = [p for t, p, s in out if s is not None]
     if best:
@@ -291,7 +320,7 @@ def train_compare_default_models(spark: SparkSession, base: str,
                                       "cv_std double, n_train bigint, n_test bigint, is_best boolean")
 
 
-def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, trials: int = 1,
+def tune_compare_models(spark: SparkSession, base: str, families=M.FAMILIES, trials: int = 20,
                         seed: int = 42) -> DataFrame:
     """Search each family, refit its best trial, compare on the test split and
     save the winner (by test AUC) as a model package."""

@@ -13,7 +13,6 @@ order the batches arrived in.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,15 @@ from ..session import new_folder
 
 def form_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
                 name: str = "intake_forms") -> DataFrame:
-    """Stream the Parquet files of a landing folder (or the single table file
-    ``<path>/<name>.parquet`` when ``path`` holds the table as one file)."""
+    """Stream the Parquet files of a landing folder, or of the table
+    ``<path>/<name>.parquet``, be it one file or a folder of part files."""
     table = f"{path.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(table):
+    at = spark._jvm.org.apache.hadoop.fs.Path(table)
+    store = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(at) and store.getFileStatus(at).isDirectory():
+        path = table
+        reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    elif store.exists(at):
         schema = spark.read.parquet(table).schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     else:
