@@ -20,9 +20,16 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     least = around.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
     near = around.join(least, "a")
     if large:
-        return near.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    hung = near.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(least.select("a", F.col("low").alias("b")))
-    return hung.where("a != b").distinct()
+        return near.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    # The edge to the least node stays; it hangs the node itself.
+    return near.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one node only, and none on a node that hangs itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -30,15 +37,10 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns, ``a`` and ``b``, in either order and with
     repeats.  Each step is written to the shared folder.  The number of steps
-    grows with the logarithm of the longest chain."""
+    grows with the logarithm of the longest chain; links that already lead
+    straight to the least node take none."""
     edges = _saved(spark, links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before = mark(edges)
-    while before[0]:
+    while not _settled(edges):
         edges = _saved(spark, _star(_star(edges, True), False))
-        after = mark(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

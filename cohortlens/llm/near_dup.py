@@ -178,8 +178,9 @@ def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest = (apart.join(looks, "node").alias("x").join(split.join(looks, "node").alias("y"), "band")
             .where((F.col("x.component") != F.col("y.component")) & _may_be_similar("x", "y") & _not_too_different("x", "y"))
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    _verified(spark, docs, rest).write.mode("append").parquet(links)
-    found = components(spark, spark.read.schema("a long, b long").parquet(links))
+    links = new_folder(spark, "similar")
+    _verified(spark, docs, rest).write.parquet(links)
+    found = components(spark, found.toDF("a", "b").unionAll(spark.read.schema("a long, b long").parquet(links)))
     return (signed.select("doc_id", "content").join(copies, "content").join(found, "node", "left")
             .select("doc_id", F.coalesce("component", "node").alias("class_id")))
 
