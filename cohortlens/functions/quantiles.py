@@ -83,11 +83,6 @@ def quantiles_from_counts(counts: DataFrame, probs, keys=("column_name",), bucke
         "_bstart", F.col("_bend") - F.col("_bt")
     )
 
-    w_run = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = bucketed.select(*keys, "_b", "value", "_c").withColumn("_cend", F.sum("_c").over(w_run))
-
     probs_col = F.explode(F.array(*[F.lit(p) for p in probs])).alias("prob")
     targets = bounds.select(*keys, "_n", probs_col).withColumn(
         "_pos", (F.col("_n") - 1).cast("double") * F.col("prob")
@@ -108,7 +103,15 @@ def quantiles_from_counts(counts: DataFrame, probs, keys=("column_name",), bucke
         + [offsets["_bstart"] <= wanted["_r"], wanted["_r"] < offsets["_bend"]],
     ).select(*[wanted[k] for k in keys], "prob", "_n", "_frac", "_side", "_r", "_b", "_bstart")
 
-    # ``located`` holds two rows per (group, prob): safe to broadcast.
+    # ``located`` holds two rows per (group, prob): safe to broadcast.  Only
+    # the buckets it names are sorted.
+    w_run = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    named = F.broadcast(located.select(*keys, "_b").distinct())
+    running = bucketed.select(*keys, "_b", "value", "_c").join(named, [*keys, "_b"], "left_semi").withColumn(
+        "_cend", F.sum("_c").over(w_run)
+    )
     hits = F.broadcast(located).join(running, keys + ["_b"]).where(
         (F.col("_bstart") + F.col("_cend") - F.col("_c") <= F.col("_r"))
         & (F.col("_r") < F.col("_bstart") + F.col("_cend"))
