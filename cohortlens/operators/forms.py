@@ -85,13 +85,13 @@ def validate(forms: DataFrame) -> DataFrame:
     return subs.select("form_id", "revision", v.alias("violations"), (F.size(v) == 0).alias("valid"))
 
 
-def bind_features(df: DataFrame) -> DataFrame:
-    """Map form fields to the model's feature names (13 columns)."""
+def bind_features(df: DataFrame, keep=()) -> DataFrame:
+    """Map form fields to the model's feature names (13 columns); ``keep`` names form fields to carry along."""
     out = [F.col(src).alias(dst) for src, dst in FEATURE_BINDING.items()]
     out.append(F.when(F.lower(strip_ws(F.col("gender"))) == "male", 1).otherwise(0).cast("int").alias("Gender"))
     out.append(F.when(F.lower(strip_ws(F.col("marital_status"))) == "single", 1).otherwise(0).cast("int")
                .alias("Marital_status"))
-    return df.select("form_id", "revision", *out)
+    return df.select("form_id", "revision", *keep, *out)
 
 
 def current_checked(forms: DataFrame) -> DataFrame:

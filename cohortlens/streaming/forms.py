@@ -117,8 +117,7 @@ def scores_job(spark: SparkSession, source: str, package: str, log_dir: str, che
 
     def reduce(batch: DataFrame) -> DataFrame:
         cur = FO.current_checked(batch)
-        valid = cur.where("valid")
-        bound = FO.bind_features(valid).join(valid.select("form_id", "learner_id"), "form_id")
+        bound = FO.bind_features(cur.where("valid"), keep=["learner_id"])
         scored = scoring.score(model, bound, keep=["form_id", "revision", "learner_id"]).drop("action_plan")
         invalid = cur.where(~F.col("valid")).select("form_id", "revision", "learner_id", "violations")
         return scored.withColumn("violations", F.lit(None).cast("array<string>")).unionByName(
