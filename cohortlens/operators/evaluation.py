@@ -20,16 +20,16 @@ PROB_COLS = {"Dropout": "p_dropout", "Enrolled": "p_enrolled", "Graduate": "p_gr
 
 
 def learner_labels(learners: DataFrame, id_col: str = P.ID, target: str = P.TARGET) -> DataFrame:
-    """One label per learner: the class shared by all of its rows.
+    """One label per learner: the only class among its rows.
 
-    Learners with a classless row or with rows of differing classes get no
-    label.  The aggregation combines copies map-side, so a learner repeated
+    Rows without a class are ignored; learners with no class, or with several,
+    get no label.  The aggregation combines copies map-side, so a learner repeated
     many times costs one row per map task."""
     return (
         learners.select(id_col, outcome_class(target).alias("c"))
         .groupBy(id_col)
-        .agg(F.count(F.lit(1)).alias("_n"), F.count("c").alias("_nc"), F.min("c").alias("_mn"), F.max("c").alias("_mx"))
-        .where((F.col("_n") == F.col("_nc")) & (F.col("_mn") == F.col("_mx")))
+        .agg(F.min("c").alias("_mn"), F.max("c").alias("_mx"))
+        .where(F.col("_mn") == F.col("_mx"))
         .select(id_col, F.col("_mn").alias("label_class"))
     )
 

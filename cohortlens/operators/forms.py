@@ -137,9 +137,9 @@ def learner_activity(forms: DataFrame, learners: DataFrame) -> DataFrame:
         F.max("ts").alias("last_submitted_at"),
     )
     rec = learners.select(P.ID, outcome_class(P.TARGET).alias("c")).groupBy(P.ID).agg(
-        F.count(F.lit(1)).alias("_n"), F.count("c").alias("_nc"), F.min("c").alias("_mn"), F.max("c").alias("_mx")
+        F.min("c").alias("_mn"), F.max("c").alias("_mx")
     )
-    status = F.when((F.col("_n") == F.col("_nc")) & (F.col("_mn") == F.col("_mx")), F.col("_mn"))
+    status = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn"))
     rec = rec.select(P.ID, F.lit(True).alias("has_record"), status.alias("status_class"))
     out = per_learner.join(rec, "learner_id", "left")
     return out.select("learner_id", "n_forms", "n_submissions", "last_submitted_at",

@@ -21,7 +21,7 @@ def _pred(spark: SparkSession, base: str) -> DataFrame:
 
 LABELS_CTE = f"""lab AS (
   SELECT learner_id, min(c) AS label_class FROM (SELECT learner_id, {CLS} AS c FROM learners)
-  GROUP BY learner_id HAVING count(*) = count(c) AND min(c) = max(c)
+  GROUP BY learner_id HAVING min(c) = max(c)
 ), pred AS (SELECT s.*, lab.label_class FROM model_scores s JOIN lab USING (learner_id))"""
 
 
@@ -392,7 +392,7 @@ def programme_risk_summary(spark: SparkSession, base: str) -> DataFrame:
 PROGRAMME_RISK_SUMMARY_SQL = f"""
 WITH lab AS (
   SELECT learner_id, min(c) AS label_class FROM (SELECT learner_id, {CLS} AS c FROM learners)
-  GROUP BY learner_id HAVING count(*) = count(c) AND min(c) = max(c)),
+  GROUP BY learner_id HAVING min(c) = max(c)),
 lc AS (SELECT learner_id, min(Course) AS course FROM learners GROUP BY learner_id),
 r AS (SELECT run_id FROM model_runs WHERE status = 'ok' ORDER BY trained_at DESC, run_id DESC LIMIT 1),
 s AS (SELECT learner_id, p_dropout FROM model_scores WHERE run_id = (SELECT run_id FROM r) AND p_dropout IS NOT NULL),

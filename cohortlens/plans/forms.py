@@ -92,7 +92,7 @@ def learner_form_activity(spark: SparkSession, base: str) -> DataFrame:
 LEARNER_FORM_ACTIVITY_SQL = f"""
 WITH f AS (SELECT learner_id, count(DISTINCT form_id) AS n_forms, count(DISTINCT (form_id, revision)) AS n_sub,
                   max(submitted_at) AS last_submitted_at FROM intake_forms WHERE learner_id IS NOT NULL GROUP BY 1),
-r AS (SELECT learner_id, CASE WHEN count(*) = count(c) AND min(c) = max(c) THEN min(c) END AS status_class
+r AS (SELECT learner_id, CASE WHEN min(c) = max(c) THEN min(c) END AS status_class
       FROM (SELECT learner_id, {CLS} AS c FROM learners) GROUP BY 1)
 SELECT f.learner_id, CAST(n_forms AS BIGINT) AS n_forms, CAST(n_sub AS BIGINT) AS n_submissions, last_submitted_at,
        r.learner_id IS NOT NULL AS has_record, r.status_class
