@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ranking import small_table
 from ..session import new_folder
 from .components import components
 from .tokens import text_runs
@@ -116,14 +117,17 @@ def _similar(batches):
 
 
 def _verified(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of documents that are similar, compared in full."""
+    """The pairs (``a``, ``b``) of documents that are similar, compared in full.
+
+    Up to a million documents in pairs, their ids are broadcast, so that the
+    other texts are not shuffled."""
     path = new_folder(spark, "candidates")
     pairs.write.parquet(path)
     pairs = spark.read.schema("a long, b long").parquet(path)
     needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
     texts = new_folder(spark, "candidate-texts")
     (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .join(needed, "doc_id", "left_semi").write.option("compression", "zstd").parquet(texts))
+     .join(small_table(needed), "doc_id", "left_semi").write.option("compression", "zstd").parquet(texts))
     texts = spark.read.schema("doc_id long, text string").parquet(texts)
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
@@ -188,4 +192,4 @@ def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without their near-duplicates: the least id of each class stays, and rows without id."""
     dropped = classes(spark, docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(small_table(dropped), "doc_id", "left_anti")
