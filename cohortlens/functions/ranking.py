@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_folder
+
 
 def small_table(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
@@ -44,6 +46,17 @@ def ordered_position(df: DataFrame, order: list[Column], bucket: Column, partiti
     )
 
 
+def sorted_position(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add ``position`` (1-based, consecutive) over all rows, for any spread of the sort values.
+
+    The rows are dealt into sorted ranges of about equal size and written to
+    the shared folder, so that a range keeps its rows when a task runs again."""
+    path = new_folder(df.sparkSession, "sorted-ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    saved = df.sparkSession.read.parquet(path)
+    return ordered_position(saved, order, F.col("_range")).drop("_range")
+
+
 def unit_bucket(score: Column, buckets: int = 1024) -> Column:
     """Bucket of a score in [0, 1] (values outside are clamped to the ends)."""
     return F.least(F.greatest(F.floor(score * float(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")

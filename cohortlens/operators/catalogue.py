@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import CLASSES, EVENT_CLASS, explode_rows, outcome_class
-from ..functions.ranking import ordered_position, small_table
+from ..functions.ranking import small_table, sorted_position
 from .evaluation import learner_labels
 
 
@@ -85,8 +85,7 @@ def at_risk_list(scores: DataFrame, learners: DataFrame, programmes: DataFrame,
     """Learners a run rates at or above the risk marker, highest risk first.
 
     ``run`` is a run id, or a one-row DataFrame with a ``run_id`` column.
-    Positions are exact and consecutive; they are computed in buckets of
-    ``(probability, learner id range)`` so no single task ranks the list."""
+    Positions are exact and consecutive; no single task ranks the list."""
     p = F.col("p_dropout")
     risky = scores.where(p.isNotNull() & (p >= marker))
     if isinstance(run, DataFrame):
@@ -97,8 +96,7 @@ def at_risk_list(scores: DataFrame, learners: DataFrame, programmes: DataFrame,
     with_course = rows.join(learner_course(learners), P.ID, "left")
     cat = small_table(programmes.select("course", "programme"))
     full = with_course.join(cat, "course", "left")
-    bucket = F.struct((-p).alias("np"), F.floor(F.col(P.ID) / F.lit(1 << 20)).alias("ib"))
-    ranked = ordered_position(full, [F.desc("p_dropout"), F.asc(P.ID)], bucket)
+    ranked = sorted_position(full, [F.desc("p_dropout"), F.asc(P.ID)])
     return ranked.select(P.ID, "p_dropout", "predicted", F.col("course").cast("int").alias("course"), "programme",
                          F.col("position").cast("int").alias("position"))
 

@@ -15,7 +15,7 @@ from .. import presets as P
 from ..functions.columns import (
     CLASSES, EVENT_CLASS, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
 )
-from ..functions.ranking import ordered_position
+from ..functions.ranking import sorted_position
 from ..functions.quantiles import (
     fences_from_counts, quantiles_from_counts, value_counts_long,
 )
@@ -227,8 +227,7 @@ def value_counts(df: DataFrame, col: str = P.TARGET) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n")
     )
     total = counts.agg(F.sum("n").alias("_total"))
-    bucket = F.struct((-F.col("n")).alias("a"), F.substring("value", 1, 2).alias("b"))
-    ranked = ordered_position(counts, [F.desc("n"), F.asc("value")], bucket)
+    ranked = sorted_position(counts, [F.desc("n"), F.asc("value")])
     return ranked.crossJoin(F.broadcast(total)).select(
         "value", "n", (100.0 * F.col("n") / F.col("_total")).alias("percent"), F.col("position").cast("int")
     )

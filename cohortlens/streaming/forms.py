@@ -84,10 +84,11 @@ def submissions_log_job(spark: SparkSession, source: str, log_dir: str, checkpoi
     run_to_log(stream, reduce, log_dir, checkpoint_dir).awaitTermination()
 
 
-def form_volume_by_day(spark: SparkSession, base: str) -> DataFrame:
+def form_volume_by_day(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Daily submissions and new forms per channel, counted from the form stream;
-    late arrivals land in the day they were submitted."""
-    root = new_folder(spark, "form-volume")
+    late arrivals land in the day they were submitted.  With the same ``target``
+    folder, a later call goes on where the last one stopped."""
+    root = target or new_folder(spark, "form-volume")
     submissions_log_job(spark, base, f"{root}/log", f"{root}/checkpoint")
     subs = FO.submissions(read_log(spark, f"{root}/log"))
     return FO.daily_volume(subs)
@@ -100,9 +101,11 @@ def latest_revisions_job(spark: SparkSession, source: str, log_dir: str, checkpo
     run_to_log(stream, FO.latest_revisions, log_dir, checkpoint_dir).awaitTermination()
 
 
-def stream_latest_form_revisions(spark: SparkSession, base: str) -> DataFrame:
-    """The current revision of every form, maintained from the form stream."""
-    root = new_folder(spark, "form-revisions")
+def stream_latest_form_revisions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The current revision of every form, maintained from the form stream.
+
+    With the same ``target`` folder, a later call reads only forms that arrived since."""
+    root = target or new_folder(spark, "form-revisions")
     latest_revisions_job(spark, base, f"{root}/log", f"{root}/checkpoint")
     return current_from_log(read_log(spark, f"{root}/log"))
 
@@ -135,11 +138,16 @@ def current_scores(log: DataFrame):
     return scores, quarantine
 
 
-def stream_score_intake_forms(spark: SparkSession, base: str, package: str | None = None) -> DataFrame:
-    """Scores of every valid current form, kept up to date from the form stream."""
+def stream_score_intake_forms(spark: SparkSession, base: str, package: str | None = None,
+                              target: str | None = None) -> DataFrame:
+    """Scores of every valid current form, kept up to date from the form stream.
+
+    With the same ``target`` folder, a later call scores only forms that arrived
+    since; give it the same ``package`` too.  Each call writes the current
+    invalid forms to a folder of their own below ``quarantine``."""
     path = package or scoring.build_package(spark, base)
-    root = new_folder(spark, "form-scores")
+    root = target or new_folder(spark, "form-scores")
     scores_job(spark, base, path, f"{root}/log", f"{root}/checkpoint")
     scores, quarantine = current_scores(read_log(spark, f"{root}/log"))
-    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine/run={uuid.uuid4().hex[:12]}")
     return scores.select("form_id", "revision", "learner_id", "predicted", *M.PROB_NAMES, "risk_tier", "risk_band")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cohortlens.functions.ranking import ordered_position, running_before, search_sorted, totals_below
+from cohortlens.functions.ranking import ordered_position, running_before, search_sorted, sorted_position, totals_below
 
 
 def test_ordered_position_matches_sort(spark):
@@ -37,3 +37,10 @@ def test_search_sorted(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 1.0, 1.5, 2.0, 3.0, 9.0, 10.0]], "v double")
     got = [r[0] for r in df.select(search_sorted(F.col("v"), F.array(*[F.lit(e) for e in edges]), 5)).collect()]
     assert got == [sum(e < v for e in edges) for v in [0.0, 1.0, 1.5, 2.0, 3.0, 9.0, 10.0]]
+
+
+def test_sorted_position_with_ties_and_unrounded_values(spark):
+    rows = [(i, 0.5 if i % 3 else 1 / (i + 1)) for i in range(500)]
+    got = sorted_position(spark.createDataFrame(rows, "id long, p double"), [F.desc("p"), F.asc("id")]).collect()
+    assert [r["id"] for r in sorted(got, key=lambda r: r["position"])] == [i for i, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert sorted(r["position"] for r in got) == list(range(1, 501))

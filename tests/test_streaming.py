@@ -49,6 +49,19 @@ def test_latest_revisions_stream_with_restart(spark, sf0001):
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_job_resumes_in_its_target_folder(spark, sf0001):
+    _, chunks = _landing(spark, sf0001, parts=2)
+    base, target = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="target-")
+    table = os.path.join(base, "intake_forms.parquet")
+    os.mkdir(table)
+    for i, chunk in enumerate(chunks):
+        _copy_into(spark, chunk, table, f"part{i}")
+        got = S.stream_latest_form_revisions(spark, base, target)
+        assert len([d for d in os.listdir(f"{target}/log") if d.startswith("batch_id=")]) == i + 1
+        assert_same(got, base, FP.LATEST_FORM_REVISIONS_SQL.replace("FROM intake_forms", f"FROM read_parquet('{table}/*.parquet')"))
+    assert S.read_log(spark, f"{target}/log").count() < spark.read.parquet(table).count()
+
+
 def test_form_volume_matches_sql(spark, sf0001):
     assert_same(S.form_volume_by_day(spark, sf0001), sf0001, FP.FORM_VOLUME_BY_DAY_SQL)
 
