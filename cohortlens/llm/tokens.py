@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBER = 1_000_000  # pieces a worker keeps; beyond that it starts afresh
+_REMEMBER = 500_000  # pieces a worker keeps; beyond that it starts afresh
 
 # Classes of bytes, one bit each: ASCII letters and digits, other printable
 # ASCII marks, lead bytes of two-byte letters, space, line break.
@@ -99,14 +99,15 @@ class Encoder:
         """The pieces of all texts in a row, and how many each text has."""
         _, offsets, data = texts.buffers()
         borders = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(data or b"", dtype=np.uint8)[:borders[-1]]
+        # A slice shares the buffer of the whole batch; only its own bytes are looked at.
+        data = np.frombuffer(data or b"", dtype=np.uint8)[borders[0]:borders[-1]]
+        borders = borders - borders[0]
         starts = cuts(data) if self.by_piece else np.zeros(len(data), dtype=bool)
         if self.special:
             for i in np.flatnonzero(pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)):
                 starts[borders[i]:borders[i + 1]] = False
         full = borders[:-1][np.diff(borders) > 0]
         starts[full] = True
-        starts[:borders[0]] = False
         at = np.append(np.flatnonzero(starts), len(data))
         pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data))
         return pieces, np.diff(np.searchsorted(at, borders))
@@ -136,7 +137,7 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def text_runs(texts: pa.Array, size: int = 6_000_000):
+def text_runs(texts: pa.Array, size: int = 3_000_000):
     """Index ranges of neighbouring texts of about ``size`` bytes in all."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
