@@ -75,6 +75,17 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return _mix((sums[starts + sizes] - sums[starts]) * back[starts] + sizes.astype(np.uint64))
 
 
+def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Ranges (documents, starts, ends) with those of a document that overlap or touch made one."""
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[order]
+    other = np.append(True, docs[1:] != docs[:-1])[:len(docs)]
+    base = np.cumsum(other) << 32
+    reach = np.maximum.accumulate(base + ends) - base
+    new = np.flatnonzero(other | np.append(True, starts[1:] > reach[:-1])[:len(docs)])
+    return np.stack([docs[new], starts[new], reach[np.append(new[1:], len(docs))[:len(new)] - 1]])
+
+
 def _file(length: int, buckets: int):
     def run(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -96,18 +107,23 @@ def _file(length: int, buckets: int):
                 later = np.zeros(len(starts), dtype=bool)
                 later[order] = ids[doc[order]] > np.repeat(ids[doc[order[group]]], np.diff(np.append(group, len(order))))
                 at = starts - borders[doc]
-                spans = np.stack([ids[doc[later]], at[later], at[later] + counts[later] + length - 1])
+                # Settled spans are final, so any bucket can pass them on; they go to all alike.
+                spans = _merged(ids[doc[later]], at[later], at[later] + counts[later] + length - 1)
+                home = (_mix((spans[0] + (spans[1] << 32)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                spans = spans[:, np.argsort(home, kind="stable")]
+                homes = np.searchsorted(np.sort(home), np.arange(buckets + 1))
                 bucket = (filed % np.uint64(buckets)).astype(np.int64)
                 order = np.flatnonzero(~later)[np.argsort(bucket[~later], kind="stable")]
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 rows = []
                 for k in range(buckets):
                     own = order[edges[k]:edges[k + 1]]
-                    if len(own) or k == 0:
+                    done = spans[:, homes[k]:homes[k + 1]]
+                    if len(own) or done.size:
                         rows.append((k, pack(np.diff(ids[doc[own]], prepend=0).astype(np.int64).tobytes()), pack(at[own].astype(np.int32).tobytes()),
                                      pack(counts[own].astype(np.uint8).tobytes()),
                                      pack((seeds[own] - starts[own]).astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
-                                     pack(spans.astype(np.int64).tobytes() if k == 0 else b"")))
+                                     pack(done.astype(np.int64).tobytes())))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", *_PACKED])
 
     return run
@@ -162,7 +178,7 @@ def _settle(length: int):
 
 
 def spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Byte ranges (``doc_id``, ``start``, ``end``) that also stand in a document with a smaller id; they may overlap.
+    """Byte ranges (``doc_id``, ``start``, ``end``) made of stretches that also stand in documents with smaller ids; they may overlap.
 
     Texts count as UTF-8, null as empty.  Rows without id are left out."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")

@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import zstandard
+
 from cohortlens.llm import repeats
 
 
@@ -43,3 +47,16 @@ def test_empty_table_and_rows_without_id(spark, docs):
     assert repeats.remove(docs([])).count() == 0
     got = repeats.remove(docs([(None, "c" * 60), (1, "c" * 60), (1, "c" * 60)])).collect()
     assert [len(r.kept) for r in got] == [60] * 3
+
+
+def test_settled_copies_are_few_spans_in_all_buckets():
+    rng = random.Random(7)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(200))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400), pa.int64()), pa.array([text] * 400)], ["doc_id", "text"])
+    sizes = {}
+    for part in repeats._file(50, 8)([batch]):
+        for row in part.to_pylist():
+            spans = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["spans"]), dtype=np.int64).reshape(3, -1)
+            assert all(spans[1] == 0) and all(spans[2] == len(text))
+            sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + spans.shape[1]
+    assert sum(sizes.values()) == 399 and len(sizes) == 8 and max(sizes.values()) < 100
