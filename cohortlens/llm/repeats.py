@@ -2,7 +2,8 @@
 
 Every stretch of ``length`` bytes is filed under the 16-byte string in it with
 the least hash, so equal stretches meet in one bucket at the cost of a few
-bytes each.  A bucket leaves out what is filed under a string that only one
+bytes each.  Stretches with a string so common that it would overfill a bucket
+are filed under a hash of all their bytes instead.  A bucket leaves out what is filed under a string that only one
 document has, and sorts the other suffixes by multikey comparison of 8 bytes at a time: a shallow pass drops all that differ early, and only groups with a
 long common prefix are sorted on to the full length.
 """
@@ -22,6 +23,7 @@ from .tokens import text_runs
 SEED, WORD = 16, 8         # bytes of the string a stretch is filed under, and bytes compared at once
 RUN = 2_000_000            # bytes of text a task cuts up at once
 BUCKET = 7_500_000         # bytes of text for each bucket
+MOST = 200                 # equal neighbouring stretches in a piece
 SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 _PACKED = ("docs", "starts", "counts", "seeds", "text", "spans")
 
@@ -86,45 +88,92 @@ def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.stack([docs[new], starts[new], reach[np.append(new[1:], len(docs))[:len(new)] - 1]])
 
 
-def _file(length: int, buckets: int):
+def _runs(batches, length: int):
+    """Ids, bytes and borders of neighbouring texts, with their stretches."""
+    for batch in batches:
+        texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
+        for a, b in text_runs(texts, RUN):
+            part, ids = texts.slice(a, b - a), batch.column(0).slice(a, b - a).to_numpy()
+            data = np.frombuffer(b"".join(part.to_pylist()), dtype=np.uint8)
+            borders = np.append(0, np.cumsum(pc.binary_length(part).to_numpy()))
+            found = stretches(data, borders, length)
+            if len(found[0]):
+                yield ids, data, borders, *found
+
+
+def _settled(ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which pieces equal one of a lesser document."""
+    order = np.lexsort((ids, prints))
+    group = np.flatnonzero(np.append(True, prints[order[1:]] != prints[order[:-1]]))
+    later = np.zeros(len(ids), dtype=bool)
+    later[order] = ids[order] > np.repeat(ids[order[group]], np.diff(np.append(group, len(order))))
+    return later
+
+
+def _weigh(length: int, size: int):
+    """Bytes filed under each string that has more than a bucket's share of a run.
+
+    What the other runs hold of a string is less than a bucket in all."""
+    def run(batches):
+        for ids, data, borders, starts, counts, _, filed in _runs(batches, length):
+            least, sizes = BUCKET * len(data) / size, counts + length - 1
+            strings, which = np.unique(filed, return_inverse=True)
+            some = np.flatnonzero((np.bincount(which, sizes) > least)[which])
+            if len(some):
+                doc = np.searchsorted(borders, starts[some], side="right") - 1
+                some = some[~_settled(ids[doc], _fingerprints(data, starts[some], sizes[some]))]
+                total = np.bincount(which[some], sizes[some], minlength=len(strings))
+                often = total > least
+                yield pa.RecordBatch.from_arrays([pa.array(strings[often].view(np.int64)), pa.array(total[often].astype(np.int64))], ["string", "size"])
+
+    return run
+
+
+def _split(data: np.ndarray, length: int, common: np.ndarray, starts, counts, seeds, filed):
+    """The pieces, with those filed under a common string cut into single stretches, each filed under its own hash.
+
+    Equal neighbours, as in a row of dashes, stay together."""
+    wide = np.isin(filed, common)
+    if not wide.any():
+        return starts, counts, seeds, filed
+    single, seed = _gather(starts[wide], counts[wide]), np.repeat(seeds[wide], counts[wide])
+    prints = _fingerprints(data, single, np.full(len(single), length))
+    new = np.append(True, (prints[1:] != prints[:-1]) | (single[1:] != single[:-1] + 1))
+    first = np.flatnonzero(new)
+    new |= (np.arange(len(single)) - first[np.cumsum(new) - 1]) % MOST == 0
+    first = np.flatnonzero(new)
+    # Any of a stretch's strings would do for the later comparison, if equal stretches share it.
+    pieces = (single[first], np.diff(np.append(first, len(single))), seed[first], prints[first])
+    return tuple(np.append(old[~wide], more) for old, more in zip((starts, counts, seeds, filed), pieces))
+
+
+def _file(length: int, buckets: int, common: np.ndarray = np.zeros(0, dtype=np.uint64)):
     def run(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
-            for a, b in text_runs(texts, RUN):
-                part, ids = texts.slice(a, b - a), batch.column(0).slice(a, b - a).to_numpy()
-                data = np.frombuffer(b"".join(part.to_pylist()), dtype=np.uint8)
-                borders = np.append(0, np.cumsum(pc.binary_length(part).to_numpy()))
-                starts, counts, seeds, filed = stretches(data, borders, length)
-                if not len(starts):
-                    continue
-                doc = np.searchsorted(borders, starts, side="right") - 1
-                # Of equal pieces only those of the least document go on; the others are settled here.
-                prints = _fingerprints(data, starts, counts + length - 1)
-                order = np.lexsort((ids[doc], prints))
-                prints = prints[order]
-                group = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
-                later = np.zeros(len(starts), dtype=bool)
-                later[order] = ids[doc[order]] > np.repeat(ids[doc[order[group]]], np.diff(np.append(group, len(order))))
-                at = starts - borders[doc]
-                # Settled spans are final, so any bucket can pass them on; they go to all alike.
-                spans = _merged(ids[doc[later]], at[later], at[later] + counts[later] + length - 1)
-                home = (_mix((spans[0] + (spans[1] << 32)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                spans = spans[:, np.argsort(home, kind="stable")]
-                homes = np.searchsorted(np.sort(home), np.arange(buckets + 1))
-                bucket = (filed % np.uint64(buckets)).astype(np.int64)
-                order = np.flatnonzero(~later)[np.argsort(bucket[~later], kind="stable")]
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = []
-                for k in range(buckets):
-                    own = order[edges[k]:edges[k + 1]]
-                    done = spans[:, homes[k]:homes[k + 1]]
-                    if len(own) or done.size:
-                        rows.append((k, pack(np.diff(ids[doc[own]], prepend=0).astype(np.int64).tobytes()), pack(at[own].astype(np.int32).tobytes()),
-                                     pack(counts[own].astype(np.uint8).tobytes()),
-                                     pack((seeds[own] - starts[own]).astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
-                                     pack(done.astype(np.int64).tobytes())))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", *_PACKED])
+        for ids, data, borders, *found in _runs(batches, length):
+            starts, counts, seeds, filed = _split(data, length, common, *found)
+            doc = np.searchsorted(borders, starts, side="right") - 1
+            # Of equal pieces only those of the least document go on; the others are settled here.
+            later = _settled(ids[doc], _fingerprints(data, starts, counts + length - 1))
+            at = starts - borders[doc]
+            # Settled spans are final, so any bucket can pass them on; they go to all alike.
+            spans = _merged(ids[doc[later]], at[later], at[later] + counts[later] + length - 1)
+            home = (_mix((spans[0] + (spans[1] << 32)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            spans = spans[:, np.argsort(home, kind="stable")]
+            homes = np.searchsorted(np.sort(home), np.arange(buckets + 1))
+            bucket = (filed % np.uint64(buckets)).astype(np.int64)
+            order = np.flatnonzero(~later)[np.argsort(bucket[~later], kind="stable")]
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = []
+            for k in range(buckets):
+                own = order[edges[k]:edges[k + 1]]
+                done = spans[:, homes[k]:homes[k + 1]]
+                if len(own) or done.size:
+                    rows.append((k, pack(np.diff(ids[doc[own]], prepend=0).astype(np.int64).tobytes()), pack(at[own].astype(np.int32).tobytes()),
+                                 pack(counts[own].astype(np.uint8).tobytes()),
+                                 pack((seeds[own] - starts[own]).astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
+                                 pack(done.astype(np.int64).tobytes())))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", *_PACKED])
 
     return run
 
@@ -177,14 +226,23 @@ def _settle(length: int):
     return run
 
 
+def _filed(docs: DataFrame, length: int) -> DataFrame:
+    """The pieces of all texts, packed by bucket."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    common = []
+    if size > BUCKET:
+        common = (texts.mapInArrow(_weigh(length, size), "string long, size long").groupBy("string").agg(F.sum("size").alias("size"))
+                  .where(F.col("size") > BUCKET).select("string").collect())
+    common = np.array([r.string for r in common], dtype=np.int64).view(np.uint64)
+    return texts.mapInArrow(_file(length, size // BUCKET + 1, common), "bucket long, " + ", ".join(f"{c} binary" for c in _PACKED))
+
+
 def spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) made of stretches that also stand in documents with smaller ids; they may overlap.
 
     Texts count as UTF-8, null as empty.  Rows without id are left out."""
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    filed = texts.mapInArrow(_file(length, size // BUCKET + 1), "bucket long, " + ", ".join(f"{c} binary" for c in _PACKED))
-    return filed.groupBy("bucket").applyInArrow(_settle(length), "doc_id long, start int, end int")
+    return _filed(docs, length).groupBy("bucket").applyInArrow(_settle(length), "doc_id long, start int, end int")
 
 
 def remove(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -60,3 +60,18 @@ def test_settled_copies_are_few_spans_in_all_buckets():
             assert all(spans[1] == 0) and all(spans[2] == len(text))
             sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + spans.shape[1]
     assert sum(sizes.values()) == 399 and len(sizes) == 8 and max(sizes.values()) < 100
+
+
+def test_common_string_amid_different_words_is_spread(spark, docs, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET", 10_000)
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    rows = [(i, " ".join([text(9), "~ as everyone knows by now ~" + "-" * rng.randrange(40, 90), text(9)])) for i in range(1500)]
+    rows += [(2000 + i, t[40:130]) for i, t in rows[:50]]
+    sizes = {}
+    for row in repeats._filed(docs(rows), 50).select("bucket", "text").collect():
+        sizes[row.bucket] = sizes.get(row.bucket, 0) + len(zstandard.ZstdDecompressor().decompress(row.text))
+    assert max(sizes.values()) < 2 * sum(sizes.values()) / len(sizes)
+    want = plain(rows, 50)
+    for r in repeats.remove(docs(rows)).collect():
+        assert (r.n_bytes - len(r.kept), len(r.spans), bytes(r.kept)) == want[r.doc_id], r.doc_id
