@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template words are hash-joined between benchmark
-and documents, and a match counts only if the replaced values map onto each
+and documents, and windows with replaced values count only if these map onto each
 other consistently.
 """
 
@@ -110,6 +110,8 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document holds a question if it has 13 of its template words in a row,
     or all if it has fewer, by windows of 8; shorter questions are not found.
+    Replaced values must map onto each other consistently, or else the words
+    next to unchanged values must be enough.
     ``exact`` tells that no number, name or unit was changed.  Null texts
     hold nothing, and rows without id are not reported."""
     spark = docs.sparkSession
@@ -124,13 +126,19 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keep = np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
     there = _window_rows(docs, "doc_id", spark.sparkContext.broadcast(keep)).drop("windows")
     pairs = F.filter(F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("given")), lambda p: p["asked"] != 0)
+    unchanged = F.forall("pairs", lambda p: p["asked"] == p["given"])
+    enough = F.least(F.lit(LEAST - WINDOW + 1), "windows")
     placed = (there.alias("d").join(questions.alias("q"), "window")
               .select("doc_id", "item_id", (F.col("d.at") - F.col("q.at")).alias("shift"), F.col("q.at").alias("at"), "q.windows", pairs.alias("pairs"))
               .groupBy("doc_id", "item_id", "shift")
-              .agg(F.collect_set("at").alias("at"), F.first("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-              .where(F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")))
-    return (placed.withColumn("same", F.forall("pairs", lambda p: p["asked"] == p["given"]))
+              .agg(F.collect_set("at").alias("at"), F.collect_set(F.when(unchanged, F.col("at"))).alias("kept"), F.first("windows").alias("windows"),
+                   F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+              .withColumn("consistent", F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs"))
+              # Where values contradict each other, the windows without changed values must do alone.
+              .where(F.col("consistent") | (F.size("kept") >= enough))
+              .withColumn("at", F.when(F.col("consistent"), F.col("at")).otherwise(F.col("kept"))))
+    return (placed.withColumn("same", unchanged)
             .groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("at")))).alias("found"), F.first("windows").alias("windows"), F.bool_or("same").alias("exact"))
-            .where(F.col("found") >= F.least(F.lit(LEAST - WINDOW + 1), "windows"))
+            .where(F.col("found") >= enough)
             .select("doc_id", "item_id", F.col("found").alias("windows"), (F.col("found") / F.col("windows")).alias("share"), "exact"))

@@ -82,6 +82,13 @@ def test_leaks_with_other_values_are_found_if_consistent(spark, docs):
     assert decontaminate.find(docs(rows), item.where("item_id = 2")).count() == 0
 
 
+def test_leak_with_one_of_two_equal_values_changed(spark, docs):
+    tail = " Then the driver closes all doors and waits until the signal turns green before the train rolls slowly out of the hall again."
+    item = spark.createDataFrame([(1, QUESTION + tail)], "item_id long, text string")
+    got = decontaminate.find(docs([(1, (QUESTION + tail).replace("120 are", "81 are"))]), item).collect()
+    assert [(r.doc_id, r.exact) for r in got] == [(1, False)]
+
+
 def test_nearest_vectors_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     data = rng.standard_normal((1500, 32))
