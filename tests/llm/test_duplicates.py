@@ -89,6 +89,15 @@ def test_leak_with_one_of_two_equal_values_changed(spark, docs):
     assert [(r.doc_id, r.exact) for r in got] == [(1, False)]
 
 
+def test_short_questions_and_questions_below_a_heading(spark, docs):
+    short, numbers, medium = "What is the capital of France?", "Add 3 4 5 6 7 8 9 10 11 12", "What is the total cost of 12 red apples?"
+    item = spark.createDataFrame([(1, short), (2, numbers), (3, medium), (4, "?!")], "item_id long, text string")
+    rows = [(1, "Easy questions\n" + short + " Paris."), (2, "What is the capital of Spain?"), (3, "first add 3 4 5 6 7 8 9 10 11 12, then stop"),
+            (4, "Shopping list\n" + medium), (5, "Shopping list\n" + medium.replace("12", "15")), (6, "What is the total cost of living?"), (7, "?!")]
+    got = {(r.doc_id, r.item_id): (r.share, r.exact) for r in decontaminate.find(docs(rows), item).collect()}
+    assert got == {(1, 1): (1, True), (3, 2): (1, True), (4, 3): (1, True), (5, 3): (1, False)}
+
+
 def test_nearest_vectors_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     data = rng.standard_normal((1500, 32))
