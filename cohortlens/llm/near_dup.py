@@ -3,7 +3,9 @@
 Shingles of five words arrive at random times, sooner the more often they
 occur, and each of 64 registers keeps the shingle that reaches it first
 (ProbMinHash).  Two texts agree in a register with the chance of their
-similarity.  Texts that agree in a band of registers are compared in full.
+similarity.  Another 64 registers count each shingle once, as the final
+comparison does, so that repeated passages hide no pair.  Texts that agree in
+a band of either kind are compared in full.
 """
 
 from __future__ import annotations
@@ -77,6 +79,14 @@ def registers(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, docs: in
     return winner.reshape(docs, REGISTERS)
 
 
+def _bands(won: np.ndarray) -> np.ndarray:
+    """A hash of each band of registers."""
+    bands = np.zeros((len(won), REGISTERS // BAND), dtype=np.uint64)
+    for i in range(BAND):
+        bands = _mix(bands + won[:, i::BAND] + np.arange(bands.shape[1], dtype=np.uint64))
+    return bands
+
+
 def _signatures(batches):
     for batch in batches:
         for a, b in text_runs(batch.column(1), 3_000_000):
@@ -87,13 +97,16 @@ def _signatures(batches):
             doc, element = np.repeat(np.arange(len(n)), n), np.concatenate([s for s, _ in sets])
             cells = doc * CELLS + (_mix(element) % np.uint64(CELLS)).astype(np.int64)
             parity = np.packbits((np.bincount(cells, minlength=len(n) * CELLS) & 1).astype(bool)).view(np.int64)
-            won = registers(doc, element, weight, len(n))
+            won = registers(doc, element, np.ones(len(element)), len(n))
             sketch = np.packbits((_mix(won) & np.uint64(1)).astype(bool), axis=1).view(">i8")[:, 0].astype(np.int64)
-            bands = np.zeros((len(n), REGISTERS // BAND), dtype=np.uint64)
-            for i in range(BAND):
-                bands = _mix(bands + won[:, i::BAND] + np.arange(bands.shape[1], dtype=np.uint64))
-            full = np.where(n > 0, bands.shape[1], 0)
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(full)).astype(np.int32), bands[n > 0].ravel().view(np.int64))
+            # Only texts that repeat a shingle have other registers by weight, and only bands that differ are added.
+            repeats = np.bincount(doc, weight > 1, minlength=len(n)) > 0
+            own, weighted = repeats[doc], won.copy()
+            weighted[repeats] = registers((np.cumsum(repeats) - 1)[doc[own]], element[own], weight[own], int(repeats.sum()))
+            once, often = _bands(won), _bands(weighted)
+            bands = np.concatenate([once, often], axis=1)
+            use = np.concatenate([np.repeat(n[:, None] > 0, once.shape[1], axis=1), once != often], axis=1)
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(use.sum(axis=1))).astype(np.int32), bands[use].view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(a, b - a), pa.array([hashlib.md5(t.encode()).digest() for t in texts], pa.binary()),
                 pa.array(n, pa.int32()), pa.array(sketch), lists,

@@ -60,6 +60,16 @@ def test_classes_equal_all_pairs(spark, docs):
         "Row(doc_id=5, class_id=5)", "Row(doc_id=5, class_id=5)", "Row(doc_id=None, class_id=None)"]
 
 
+def test_repeated_passages_hide_no_similar_pair(spark, docs):
+    rng = random.Random(9)
+    rows = []
+    for i in range(12):
+        base, more = " ".join(words(rng, 400)), " ".join(words(rng, 60))
+        rows += [(2 * i, base), (2 * i + 1, " ".join([base] + [more] * 100))]
+    got = {r.doc_id: r.class_id for r in near_dup.classes(spark, docs(rows)).collect()}
+    assert got == plain_classes(rows) == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(40)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
