@@ -203,6 +203,14 @@ def classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents without their near-duplicates: the least id of each class stays, and rows without id."""
-    dropped = classes(spark, docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(small_table(dropped), "doc_id", "left_anti")
+    """One row of each class of near-duplicates: the one with the least id, or any if none has an id.
+
+    Every row counts as a document of its own, also if ids repeat or are missing."""
+    path = new_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    found = classes(spark, rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("kept"))
+    dropped = found.join(kept, "class_id").where("_row != kept").select("_row")
+    return rows.join(small_table(dropped), "_row", "left_anti").drop("_row")

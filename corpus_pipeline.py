@@ -15,24 +15,29 @@ from cohortlens.session import new_folder
 from cohortlens.sources.tables import read_table
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts without any language, and fill in the language where it is missing.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` of id and text, as ids may repeat or be missing."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
 
-    Rows without id stay only if they have a text."""
-    found = language_id.predict(docs, language_id.fit(docs)).dropDuplicates(["doc_id"])
-    named = docs.where("text is not null").join(found, "doc_id", "left").where(F.col("lang_pred").isNull() | (F.col("lang_pred") != language_id.UNKNOWN))
+def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drop texts without any language, and fill in the language where it is missing."""
+    keyed = _keyed(docs.where("text is not null"))
+    found = language_id.predict(keyed.select(F.col("key").alias("doc_id"), "text"), language_id.fit(docs)).dropDuplicates(["doc_id"])
+    named = keyed.join(found.withColumnRenamed("doc_id", "key"), "key").where(F.col("lang_pred") != language_id.UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class."""
+    """Keep one document of each near-duplicate class."""
     return near_dup.keep_one(spark, docs).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
-    leaks = decontaminate.find(docs, read_table(spark, base, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontaminate.find(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, base, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

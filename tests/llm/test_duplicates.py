@@ -151,3 +151,16 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
     text = {r.doc_id: r.text for r in table.collect()}
     assert text[15].startswith('see [secret]" ') and [text[i] for i in range(6)] == clean
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2, 3, 4, 5, 15}
+
+
+def test_pipeline_stages_judge_each_row_where_ids_repeat_or_are_missing(spark, docs, tmp_path):
+    rng = random.Random(10)
+    a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = lambda table: sorted((r.doc_id or -1, r.text) for r in table.collect())
+    named = corpus_pipeline.identify_language(spark, docs([(1, None, "en"), (1, a, "en"), (2, "12 !"), (2, b), (None, "12 !"), (None, c)]), str(tmp_path))
+    assert texts(named) == sorted([(1, a), (2, b), (-1, c)])
+    single = corpus_pipeline.drop_near_duplicates(spark, docs([(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]), str(tmp_path))
+    assert texts(single) == sorted([(1, a), (2, b), (3, c), (-1, d)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs([(1, a), (1, QUESTION), (None, QUESTION), (None, b)]), str(tmp_path))
+    assert texts(clean) == sorted([(1, a), (-1, b)])
