@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_folder
 from ..sources.tables import read_table
-from . import decontaminate, language_id, near_dup, neighbours, packing, repeats, secrets, sharding, token_store
+from . import decontaminate, exact_index, language_id, near_dup, neighbours, packing, repeats, secrets, sharding, token_store
 from .tokens import read_tokenizer
 
 END_OF_TEXT = 2
@@ -72,3 +72,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     cut = repeats.remove(read_table(spark, base, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def equal_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Which document stays of those that are equal but for the kind and number of spaces."""
+    docs = read_table(spark, base, "documents")
+    return exact_index.look_up(docs, exact_index.build(spark, docs, new_folder(spark, "text-index")))
