@@ -1,11 +1,13 @@
 """Passages that repeat across documents, found by sorting suffixes.
 
-Every stretch of ``length`` bytes is filed under the 16-byte string in it with
-the least hash, so equal stretches meet in one bucket at the cost of a few
-bytes each.  Stretches with a string so common that it would overfill a bucket
-are filed under a hash of all their bytes instead.  A bucket leaves out what is filed under a string that only one
-document has, and sorts the other suffixes by multikey comparison of 8 bytes at a time: a shallow pass drops all that differ early, and only groups with a
-long common prefix are sorted on to the full length.
+Texts are packed into runs, and every stretch of ``length`` bytes is filed
+under the 16-byte string in it with the least hash, so equal stretches share
+a string.  First only hashes of these strings are compared: a stretch whose
+string no other document holds cannot repeat, and its text is never sent.
+The others meet in buckets, where suffixes are sorted deep-shallow: a multikey
+sort of the first bytes, then blind tries for the groups that agree so far.
+Stretches with a string so common that it would overfill a bucket are filed
+under a hash of all their bytes instead.
 """
 
 from __future__ import annotations
@@ -17,15 +19,39 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_folder
 from .near_dup import _mix
 from .tokens import text_runs
 
 SEED, WORD = 16, 8         # bytes of the string a stretch is filed under, and bytes compared at once
-RUN = 2_000_000            # bytes of text a task cuts up at once
-BUCKET = 7_500_000         # bytes of text for each bucket
+SHALLOW = 16               # bytes compared by the multikey sort
+RUN = 2_000_000            # bytes of text in a run
+CELL = 8_000_000           # strings whose hashes are compared at once
+BUCKET = 40_000_000        # bytes of stretches in a bucket
+COMMON = 7_500_000         # bytes of stretches with the same string from which on they are spread
+PART = 4_000_000           # stretches sorted at once
 MOST = 200                 # equal neighbouring stretches in a piece
-SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-_PACKED = ("docs", "starts", "counts", "seeds", "text", "spans")
+SENT = 64_000_000          # bytes that may be broadcast
+RUNS = "n_bytes long, n_pieces long, docs binary, sizes binary, text binary, starts binary, counts binary, seeds binary"
+PIECES = "bucket long, run long, docs binary, starts binary, counts binary, seeds binary, text binary, spans binary"
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _pack(*columns: np.ndarray) -> list[bytes]:
+    press = zstandard.ZstdCompressor(level=1).compress
+    return [press(np.ascontiguousarray(c).tobytes()) for c in columns]
+
+
+def _unpack(value: bytes, kind) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value), dtype=kind)
+
+
+def _steps(values: np.ndarray, kind) -> np.ndarray:
+    """Mostly ascending numbers as differences, which compress well."""
+    return np.diff(values, prepend=0).astype(kind)
 
 
 def _words_at(data: np.ndarray) -> np.ndarray:
@@ -46,10 +72,10 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, borders: np.ndarray, length: int):
-    """Start, number, filing string and its hash of neighbouring stretches that are filed under the same string."""
+    """Start, number and filing string of neighbouring stretches that are filed under the same string."""
     n = len(data) - length + 1
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+        return (np.zeros(0, dtype=np.int64),) * 3
     hashed = _seed_hash(_words_at(data))
     bits = np.uint64(len(data).bit_length())
     least, width, wanted = (hashed >> bits << bits) | np.arange(len(data), dtype=np.uint64), 1, length - SEED + 1
@@ -65,7 +91,7 @@ def stretches(data: np.ndarray, borders: np.ndarray, length: int):
     new = np.append(True, (seed[1:] != seed[:-1]) | ~inside[:n - 1])
     last = np.append(new[1:], True) | ~inside[1:]
     starts, ends = np.flatnonzero(new & inside[:n]), np.flatnonzero(last & inside[:n])
-    return starts, ends - starts + 1, seed[starts], _mix(hashed[seed[starts]])
+    return starts, ends - starts + 1, seed[starts]
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -77,51 +103,121 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return _mix((sums[starts + sizes] - sums[starts]) * back[starts] + sizes.astype(np.uint64))
 
 
-def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Ranges (documents, starts, ends) with those of a document that overlap or touch made one."""
-    order = np.lexsort((starts, docs))
-    docs, starts, ends = docs[order], starts[order], ends[order]
-    other = np.append(True, docs[1:] != docs[:-1])[:len(docs)]
+def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Ranges (owners, starts, ends) with those of an owner that overlap or touch made one."""
+    order = np.lexsort((starts, owners))
+    owners, starts, ends = owners[order], starts[order], ends[order]
+    other = np.append(True, owners[1:] != owners[:-1])[:len(owners)]
     base = np.cumsum(other) << 32
     reach = np.maximum.accumulate(base + ends) - base
-    new = np.flatnonzero(other | np.append(True, starts[1:] > reach[:-1])[:len(docs)])
-    return np.stack([docs[new], starts[new], reach[np.append(new[1:], len(docs))[:len(new)] - 1]])
-
-
-def _runs(batches, length: int):
-    """Ids, bytes and borders of neighbouring texts, with their stretches."""
-    for batch in batches:
-        texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
-        for a, b in text_runs(texts, RUN):
-            part, ids = texts.slice(a, b - a), batch.column(0).slice(a, b - a).to_numpy()
-            data = np.frombuffer(b"".join(part.to_pylist()), dtype=np.uint8)
-            borders = np.append(0, np.cumsum(pc.binary_length(part).to_numpy()))
-            found = stretches(data, borders, length)
-            if len(found[0]):
-                yield ids, data, borders, *found
+    new = np.flatnonzero(other | np.append(True, starts[1:] > reach[:-1])[:len(owners)])
+    return np.stack([owners[new], starts[new], reach[np.append(new[1:], len(owners))[:len(new)] - 1]])
 
 
 def _settled(ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
     """Which pieces equal one of a lesser document."""
     order = np.lexsort((ids, prints))
-    group = np.flatnonzero(np.append(True, prints[order[1:]] != prints[order[:-1]]))
+    group = np.flatnonzero(np.append(True, prints[order[1:]] != prints[order[:-1]])[:len(order)])
     later = np.zeros(len(ids), dtype=bool)
     later[order] = ids[order] > np.repeat(ids[order[group]], np.diff(np.append(group, len(order))))
     return later
 
 
+def _runs(length: int):
+    """Neighbouring texts in a row, compressed, with their stretches."""
+    def run(batches):
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
+            for a, b in text_runs(texts, RUN):
+                part, ids = texts.slice(a, b - a), batch.column(0).slice(a, b - a).to_numpy()
+                data, sizes = np.frombuffer(b"".join(part.to_pylist()), dtype=np.uint8), pc.binary_length(part).to_numpy()
+                starts, counts, seeds = stretches(data, np.append(0, np.cumsum(sizes)), length)
+                row = _pack(_steps(ids, np.int64), sizes.astype(np.int64), data, _steps(starts, np.int32),
+                            counts.astype(np.uint8), (seeds - starts).astype(np.uint8))
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (len(data), len(starts), *row)], _names(RUNS))
+
+    return run
+
+
+def _texts(row: dict):
+    """Ids, bytes and borders of a run's texts."""
+    borders = np.append(0, np.cumsum(_unpack(row["sizes"], np.int64)))
+    return np.cumsum(_unpack(row["docs"], np.int64)), _unpack(row["text"], np.uint8), borders
+
+
+def _pieces(row: dict, data: np.ndarray):
+    """Start, number, filing string and its hash of a run's stretches."""
+    starts = np.cumsum(_unpack(row["starts"], np.int32), dtype=np.int64)
+    seeds = starts + _unpack(row["seeds"], np.uint8)
+    return starts, _unpack(row["counts"], np.uint8).astype(np.int64), seeds, _mix(_seed_hash(_words_at(data), seeds))
+
+
+def _owner(borders: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which text each position is in."""
+    return np.searchsorted(borders, starts, side="right") - 1
+
+
+def _in_cells(filed: np.ndarray, cells: int):
+    """The distinct strings of a run by cell and 32 bits of their hash, and which one each stretch has."""
+    low, high = np.uint64(0xFFFFFFFF), np.uint64(32)
+    return np.unique(((filed >> high) % np.uint64(cells) << high) | (filed & low), return_inverse=True)
+
+
+def _rows(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _strings(cells: int):
+    """The hashes of a run's strings in each cell, and which of them several of its own documents hold."""
+    def run(batches):
+        for row in _rows(batches):
+            ids, data, borders = _texts(row)
+            starts, *_, filed = _pieces(row, data)
+            strings, which = _in_cells(filed, cells)
+            doc, first, several = ids[_owner(borders, starts)], np.zeros(len(strings), dtype=np.int64), np.zeros(len(strings), dtype=bool)
+            first[which] = doc
+            several[which[first[which] != doc]] = True
+            edges = np.searchsorted(strings >> np.uint64(32), np.arange(cells + 1, dtype=np.uint64))
+            low = strings.astype(np.uint32)
+            rows = [(k, row["run"], *_pack(np.diff(low[a:b], prepend=np.uint32(0)), np.packbits(several[a:b])))
+                    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["cell", "run", "strings", "several"])
+
+    return run
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """Marks for the strings of each run that stand in several documents."""
+    blocks = [np.cumsum(_unpack(v, np.uint32), dtype=np.uint32) for v in table["strings"].to_pylist()]
+    strings = np.sort(np.concatenate(blocks))
+    twice = np.unique(strings[1:][strings[1:] == strings[:-1]])
+    marks, counts = [], []
+    for own, several in zip(blocks, table["several"].to_pylist()):
+        found = np.unpackbits(_unpack(several, np.uint8), count=len(own)).astype(bool)
+        if len(twice):
+            found |= twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
+        marks.append(np.packbits(found).tobytes())
+        counts.append(int(found.sum()))
+    return pa.table([table["run"], table["cell"], pa.array([len(b) for b in blocks]), pa.array(counts), pa.array(marks, pa.binary())],
+                    names=["run", "cell", "size", "n", "marks"])
+
+
 def _weigh(length: int, size: int):
-    """Bytes filed under each string that has more than a bucket's share of a run.
+    """Bytes filed under each string that has more than its share of a run.
 
-    What the other runs hold of a string is less than a bucket in all."""
+    What the other runs hold of a string is less than ``COMMON`` in all."""
     def run(batches):
-        for ids, data, borders, starts, counts, _, filed in _runs(batches, length):
-            least, sizes = BUCKET * len(data) / size, counts + length - 1
+        for row in _rows(batches):
+            ids, data, borders = _texts(row)
+            starts, counts, _, filed = _pieces(row, data)
+            least, sizes = COMMON * len(data) / size, counts + length - 1
             strings, which = np.unique(filed, return_inverse=True)
-            some = np.flatnonzero((np.bincount(which, sizes) > least)[which])
+            some = np.flatnonzero((np.bincount(which, sizes, minlength=len(strings)) > least)[which])
             if len(some):
-                doc = np.searchsorted(borders, starts[some], side="right") - 1
-                some = some[~_settled(ids[doc], _fingerprints(data, starts[some], sizes[some]))]
+                some = some[~_settled(ids[_owner(borders, starts[some])], _fingerprints(data, starts[some], sizes[some]))]
                 total = np.bincount(which[some], sizes[some], minlength=len(strings))
                 often = total > least
                 yield pa.RecordBatch.from_arrays([pa.array(strings[often].view(np.int64)), pa.array(total[often].astype(np.int64))], ["string", "size"])
@@ -147,127 +243,191 @@ def _split(data: np.ndarray, length: int, common: np.ndarray, starts, counts, se
     return tuple(np.append(old[~wide], more) for old, more in zip((starts, counts, seeds, filed), pieces))
 
 
-def _file(length: int, buckets: int, common: np.ndarray = np.zeros(0, dtype=np.uint64)):
+def _file(length: int, cells: int, buckets: int, common: np.ndarray):
+    """The stretches of each run that may repeat, packed by bucket."""
     def run(batches):
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for ids, data, borders, *found in _runs(batches, length):
-            starts, counts, seeds, filed = _split(data, length, common, *found)
-            doc = np.searchsorted(borders, starts, side="right") - 1
+        for row in _rows(batches):
+            ids, data, borders = _texts(row)
+            found = _pieces(row, data)
+            marks = [np.unpackbits(np.frombuffer(m["marks"], dtype=np.uint8), count=m["size"]) for m in sorted(row["found"], key=lambda m: m["cell"])]
+            some = np.concatenate(marks).astype(bool)[_in_cells(found[-1], cells)[1]]
+            starts, counts, seeds, filed = _split(data, length, common, *(column[some] for column in found))
+            doc = _owner(borders, starts)
             # Of equal pieces only those of the least document go on; the others are settled here.
             later = _settled(ids[doc], _fingerprints(data, starts, counts + length - 1))
-            at = starts - borders[doc]
-            # Settled spans are final, so any bucket can pass them on; they go to all alike.
-            spans = _merged(ids[doc[later]], at[later], at[later] + counts[later] + length - 1)
-            home = (_mix((spans[0] + (spans[1] << 32)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            spans = spans[:, np.argsort(home, kind="stable")]
-            homes = np.searchsorted(np.sort(home), np.arange(buckets + 1))
+            spans = _merged(doc[later], starts[later], starts[later] + counts[later] + length - 1)[1:]
+            home = int(_mix(np.array([row["run"]], dtype=np.uint64))[0] % np.uint64(buckets))
             bucket = (filed % np.uint64(buckets)).astype(np.int64)
             order = np.flatnonzero(~later)[np.argsort(bucket[~later], kind="stable")]
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = []
-            for k in range(buckets):
-                own = order[edges[k]:edges[k + 1]]
-                done = spans[:, homes[k]:homes[k + 1]]
-                if len(own) or done.size:
-                    rows.append((k, pack(np.diff(ids[doc[own]], prepend=0).astype(np.int64).tobytes()), pack(at[own].astype(np.int32).tobytes()),
-                                 pack(counts[own].astype(np.uint8).tobytes()),
-                                 pack((seeds[own] - starts[own]).astype(np.uint8).tobytes()), pack(data[_gather(starts[own], counts[own] + length - 1)].tobytes()),
-                                 pack(done.astype(np.int64).tobytes())))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", *_PACKED])
+            for k in np.union1d(bucket[order], home):
+                own = order[slice(*np.searchsorted(bucket[order], [k, k + 1]))]
+                rows.append((k, row["run"], *_pack(
+                    _steps(ids[doc[own]], np.int64), _steps(starts[own], np.int32), counts[own].astype(np.uint8), (seeds[own] - starts[own]).astype(np.uint8),
+                    data[_gather(starts[own], counts[own] + length - 1)], spans[:, :spans.shape[1] if k == home else 0].astype(np.int32))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], _names(PIECES))
 
     return run
 
 
+def _groups(order: np.ndarray, *keys: np.ndarray):
+    """Positions sorted by their keys (the last one first), with the number of their group; what stands alone is left out."""
+    rank = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
+    order, new = order[rank], np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[rank[1:]] != key[rank[:-1]]
+    alone = new & np.append(new[1:], True)[:len(order)]
+    return order[~alone], np.cumsum(new)[~alone]
+
+
+def _alike(words: np.ndarray, at: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+    """How many of the ``length`` bytes from two positions on agree, if the shallow part does."""
+    agree, going = np.full(len(at), length), np.arange(len(at))
+    for offset in [*range(SHALLOW, length - WORD, WORD), length - WORD]:
+        differ = words[at[going] + offset] ^ words[other[going] + offset]
+        ends = differ != 0
+        lowest = differ[ends] & -differ[ends]
+        agree[going[ends]] = offset + (np.bitwise_count(lowest - np.uint64(1)) >> 3)
+        going = going[~ends]
+    return agree
+
+
 def equal_suffixes(data: np.ndarray, at: np.ndarray, length: int):
-    """Groups of two or more positions whose next ``length`` bytes are equal: the order of the positions and each group's start in it."""
+    """Groups of two or more positions whose next ``length`` bytes are equal: the order of the positions and each group's start in it.
+
+    After the shallow sort a blind trie is grown for all groups at once.  Each
+    group's first suffix is a path; the others are compared with it once and
+    leave it at the first byte that differs.  Those that leave at the same
+    place with the same byte make a branch, which is grown in the same way."""
     words = _words_at(data)
-    order, group = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
-    for offset in [*range(0, length - WORD, WORD), length - WORD]:
-        key = words[at[order] + offset]
-        rank = np.lexsort((key, group)) if offset else np.argsort(key)
-        order, group, key = order[rank], group[rank], key[rank]
-        new = np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))[:len(order)]
-        alone = new & np.append(new[1:], True)[:len(order)]
-        order, group = order[~alone], np.cumsum(new)[~alone]
-    return order, np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(order)])
+    order, group = _groups(np.arange(len(at)), words[at])
+    for offset in range(WORD, SHALLOW, WORD):
+        order, group = _groups(order, words[at[order] + offset], group)
+    leaves = []
+    while len(order):
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        path = np.repeat(order[first], np.diff(np.append(first, len(order))))
+        agree = _alike(words, at[order], at[path], length)
+        same = agree == length
+        leaves.append(_groups(order[same], group[same]))
+        order, group, agree = order[~same], group[~same], agree[~same]
+        order, group = _groups(order, data[at[order] + agree], agree, group)
+    sizes = [np.unique(group, return_counts=True)[1] for _, group in leaves]
+    ends = np.cumsum(np.concatenate([np.zeros(0, dtype=np.int64), *sizes]))
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(order for order, _ in leaves)]), np.append(0, ends)[:len(ends)].astype(np.int64)
+
+
+def _repeated(data: np.ndarray, docs: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int):
+    """Piece, first and last number of neighbouring stretches in it that a lesser document has too."""
+    piece = np.repeat(np.arange(len(counts)), counts)
+    order, group = equal_suffixes(data, _gather(offsets, counts), length)
+    found = np.zeros(len(piece) + 2, dtype=bool)
+    if len(order):
+        owner = docs[piece[order]]
+        found[order + 1] = owner > np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(order))))
+    border = np.append(True, piece[1:] != piece[:-1])[:len(piece)]
+    first = np.flatnonzero(found[1:-1] & (~found[:-2] | border))
+    last = np.flatnonzero(found[1:-1] & (~found[2:] | np.append(border[1:], True)[:len(piece)]))
+    begin = np.cumsum(counts) - counts
+    return piece[first], first - begin[piece[first]], last - begin[piece[last]]
 
 
 def _settle(length: int):
     def run(table: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
-        column = lambda name, kind: [np.frombuffer(unpack(b), dtype=kind) for b in table[name].to_pylist()]
-        docs = np.concatenate([np.cumsum(d) for d in column("docs", np.int64)])
-        starts, counts = np.concatenate(column("starts", np.int32)).astype(np.int64), np.concatenate(column("counts", np.uint8)).astype(np.int64)
+        column = lambda name, kind: [_unpack(b, kind) for b in table[name].to_pylist()]
+        docs = [np.cumsum(d) for d in column("docs", np.int64)]
+        runs = np.repeat(table["run"].to_numpy(), [len(d) for d in docs])
+        docs, counts = np.concatenate(docs), np.concatenate(column("counts", np.uint8)).astype(np.int64)
+        starts = np.concatenate([np.cumsum(s, dtype=np.int64) for s in column("starts", np.int32)])
         data = np.concatenate(column("text", np.uint8))
-        done = np.concatenate([s.reshape(3, -1) for s in column("spans", np.int64)], axis=1)
-        sizes = counts + length - 1
-        offsets = np.cumsum(sizes) - sizes
+        offsets = np.cumsum(counts + length - 1) - counts - length + 1
         seed = _seed_hash(_words_at(data), offsets + np.concatenate(column("seeds", np.uint8)))
         order = np.lexsort((docs, seed))
         group = np.flatnonzero(np.append(True, seed[order[1:]] != seed[order[:-1]])[:len(order)])
         last = np.append(group[1:], len(order))[:len(group)] - 1
         shared = order[np.repeat(docs[order[group]] != docs[order[last]], last - group + 1)]
-        docs, starts, counts, offsets = docs[shared], starts[shared], counts[shared], offsets[shared]
-        piece = np.repeat(np.arange(len(counts)), counts)
-        order, group = equal_suffixes(data, _gather(offsets, counts), length)
-        found = np.zeros(len(piece), dtype=bool)
-        if len(order):
-            owner = docs[piece[order]]
-            found[order] = owner > np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(order))))
-        # Neighbouring stretches of a piece make one span.
-        same = np.append(False, piece[1:] == piece[:-1])[:len(piece)]
-        first = np.flatnonzero(found & ~(np.append(False, found[:-1])[:len(piece)] & same))
-        last = np.flatnonzero(found & ~(np.append(found[1:], False)[:len(piece)] & np.append(same[1:], False)[:len(piece)]))
-        begin = np.cumsum(counts) - counts
-        where = lambda i: starts[piece[i]] + i - begin[piece[i]]
-        return pa.table([np.append(docs[piece[first]], done[0]), np.append(where(first), done[1]).astype(np.int32),
-                         np.append(where(last) + length, done[2]).astype(np.int32)], schema=SPAN)
+        parts = np.uint64(counts[shared].sum() // PART + 1)
+        done = [s.reshape(2, -1) for s in column("spans", np.int32)]
+        spans = [(np.repeat(table["run"].to_numpy(), [s.shape[1] for s in done]), *np.concatenate(done, axis=1))]
+        for part in range(int(parts)):
+            own = shared[seed[shared] % parts == part]
+            piece, first, end = _repeated(data, docs[own], offsets[own], counts[own], length)
+            piece = own[piece]
+            spans.append((runs[piece], starts[piece] + first, starts[piece] + end + length))
+        spans = _merged(*(np.concatenate(c).astype(np.int64) for c in zip(*spans)))
+        return pa.table([spans[0], spans[1].astype(np.int32), spans[2].astype(np.int32)], names=["run", "start", "end"])
 
     return run
 
 
-def _filed(docs: DataFrame, length: int) -> DataFrame:
-    """The pieces of all texts, packed by bucket."""
+def _packed(docs: DataFrame, length: int) -> DataFrame:
+    """The texts of all rows with an id in runs, written to the shared folder."""
+    path = new_folder(docs.sparkSession, "text-runs")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    common = []
-    if size > BUCKET:
-        common = (texts.mapInArrow(_weigh(length, size), "string long, size long").groupBy("string").agg(F.sum("size").alias("size"))
-                  .where(F.col("size") > BUCKET).select("string").collect())
+    texts.mapInArrow(_runs(length), RUNS).withColumn("run", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.schema(RUNS + ", run long").parquet(path)
+
+
+def _beside(runs: DataFrame, found: DataFrame, size: int, how: str) -> DataFrame:
+    """The runs with what was ``found`` for them; up to 64 MB of that are broadcast, so that no text is shuffled."""
+    return runs.join(F.broadcast(found) if size <= SENT else found, "run", how)
+
+
+def _filed(runs: DataFrame, length: int) -> DataFrame:
+    """The stretches that may repeat, packed by bucket."""
+    spark = runs.sparkSession
+    size, pieces = runs.agg(F.sum("n_bytes"), F.sum("n_pieces")).first()
+    common, cells = [], (pieces or 0) // CELL + 1
+    if (size or 0) > COMMON:
+        common = (runs.mapInArrow(_weigh(length, size), "string long, size long").groupBy("string").agg(F.sum("size").alias("size"))
+                  .where(F.col("size") > COMMON).select("string").collect())
+    path = new_folder(spark, "shared-strings")
+    (runs.mapInArrow(_strings(cells), "cell long, run long, strings binary, several binary").groupBy("cell")
+     .applyInArrow(_shared, "run long, cell long, size long, n long, marks binary").write.parquet(path))
+    marks = spark.read.schema("run long, cell long, size long, n long, marks binary").parquet(path)
+    shared, sent = marks.agg(F.sum("n"), F.sum(F.octet_length("marks") + 40)).first()
+    found = marks.groupBy("run").agg(F.collect_list(F.struct("cell", "size", "marks")).alias("found"))
+    # A piece is about a filing string's share of the text and the rest of its last stretch.
+    buckets = (shared or 0) * (length + 20) // BUCKET + 1
     common = np.array([r.string for r in common], dtype=np.int64).view(np.uint64)
-    return texts.mapInArrow(_file(length, size // BUCKET + 1, common), "bucket long, " + ", ".join(f"{c} binary" for c in _PACKED))
+    return _beside(runs, found, sent or 0, "inner").mapInArrow(_file(length, cells, buckets, common), PIECES)
+
 
+def _spans(runs: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of the runs (``run``, ``start``, ``end``) made of stretches that documents with smaller ids have too."""
+    return _filed(runs, length).groupBy("bucket").applyInArrow(_settle(length), "run long, start int, end int")
 
-def spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Byte ranges (``doc_id``, ``start``, ``end``) made of stretches that also stand in documents with smaller ids; they may overlap.
 
-    Texts count as UTF-8, null as empty.  Rows without id are left out."""
-    return _filed(docs, length).groupBy("bucket").applyInArrow(_settle(length), "doc_id long, start int, end int")
+def _cut(batches):
+    for row in _rows(batches):
+        ids, data, borders = _texts(row)
+        found = np.array([(s["start"], s["end"]) for s in row["found"] or ()], dtype=np.int64).reshape(-1, 2)
+        ranges, text = _merged(np.zeros(len(found), dtype=np.int64), *found.T)[1:], data.tobytes()
+        # A range may go on into the next texts.
+        first, last = np.searchsorted(ranges[1], borders[:-1], side="right"), np.searchsorted(ranges[0], borders[1:])
+        spans, kept = [], []
+        for begin, end, a, b in zip(*(c.tolist() for c in (borders[:-1], borders[1:], first, last))):
+            cuts = [begin, *np.clip(ranges[:, a:b], begin, end).T.ravel().tolist(), end]
+            spans.append([[a - begin, b - begin] for a, b in zip(cuts[1:-1:2], cuts[2:-1:2])])
+            kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.diff(borders)), pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(kept, pa.binary())],
+                                         ["doc_id", "n_bytes", "spans", "kept"])
 
 
 def remove(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (maximal, as start and end) and the ``kept`` bytes of every row.
 
-    Of rows that share an id all lose the same ranges.  Rows without id lose nothing."""
-    found = spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    found = found.select("doc_id", F.array_sort("found").alias("found"))
-
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                text, merged = (text or "").encode(), []
-                for s in found or ():
-                    start, end = s["start"], min(s["end"], len(text))
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    elif start < end:
-                        merged.append([start, end])
-                borders = [0, *(x for s in merged for x in s), len(text)]
-                rows.append((len(text), merged, b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))))
-            sizes, merged, kept = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(merged, pa.list_(pa.list_(pa.int32()))),
-                                              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(found, "doc_id", "left").select("doc_id", "text", "found")
-            .mapInArrow(cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary"))
+    Removed is each byte in a stretch of ``length`` bytes (24 or more) that a
+    document with a smaller id has too.  Texts count as UTF-8, null as empty.
+    Rows that share an id lose nothing to each other, rows without id nothing
+    at all."""
+    runs = _packed(docs, length)
+    path = new_folder(docs.sparkSession, "repeated-spans")
+    _spans(runs, length).write.parquet(path)
+    spans = docs.sparkSession.read.schema("run long, start int, end int").parquet(path)
+    found = spans.groupBy("run").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    cut = _beside(runs, found, 16 * spans.count(), "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rest = docs.where("doc_id is null").select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long"), F.array().cast("array<array<int>>"), text)
+    return cut.unionAll(rest)

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
 from cohortlens.llm import repeats
@@ -27,7 +26,8 @@ def plain(rows, length):
 
 
 def test_removed_bytes_equal_a_search_of_every_stretch(spark, docs, monkeypatch):
-    monkeypatch.setattr(repeats, "BUCKET", 20_000)
+    for name, value in {"BUCKET": 20_000, "COMMON": 5_000, "CELL": 500, "PART": 700, "RUN": 3_000}.items():
+        monkeypatch.setattr(repeats, name, value)
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcé") for _ in range(rng.randrange(1, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
@@ -49,27 +49,46 @@ def test_empty_table_and_rows_without_id(spark, docs):
     assert [len(r.kept) for r in got] == [60] * 3
 
 
-def test_settled_copies_are_few_spans_in_all_buckets():
+def test_settled_copies_are_few_spans(spark, docs):
     rng = random.Random(7)
     text = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(200))
-    batch = pa.RecordBatch.from_arrays([pa.array(range(400), pa.int64()), pa.array([text] * 400)], ["doc_id", "text"])
-    sizes = {}
-    for part in repeats._file(50, 8)([batch]):
-        for row in part.to_pylist():
-            spans = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["spans"]), dtype=np.int64).reshape(3, -1)
-            assert all(spans[1] == 0) and all(spans[2] == len(text))
-            sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + spans.shape[1]
-    assert sum(sizes.values()) == 399 and len(sizes) == 8 and max(sizes.values()) < 100
+    runs = repeats._packed(docs([(i, text) for i in range(400)]).coalesce(1), 50)
+    found = repeats._spans(runs, 50).collect()
+    assert sorted((r.start, r.end) for r in found) == [(len(text), 400 * len(text))]
+
+
+def test_texts_without_shared_strings_are_not_sent(spark, docs):
+    rng = random.Random(1)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    rows = [(i, text(2000)) for i in range(20)] + [(20, text(50))] * 2
+    rows += [(21, rows[20][1])]
+    sent = repeats._filed(repeats._packed(docs(rows).repartition(4), 50), 50)
+    assert sum(len(zstandard.ZstdDecompressor().decompress(r.text)) for r in sent.collect()) < 10_000
+
+
+def test_equal_suffixes_equal_a_grouping():
+    rng = np.random.default_rng(3)
+    data = np.concatenate([np.tile(rng.integers(0, 3, 40), 9) for _ in range(40)]).astype(np.uint8)
+    data[rng.integers(0, len(data), 150)] = 7
+    at = rng.permutation(len(data) - 60)
+    order, starts = repeats.equal_suffixes(data, at, 50)
+    got = sorted(sorted(at[g].tolist()) for g in np.split(order, starts[1:]))
+    want = {}
+    for i in at.tolist():
+        want.setdefault(data[i:i + 50].tobytes(), []).append(i)
+    assert got == sorted(sorted(g) for g in want.values() if len(g) > 1)
+    assert [len(x) for x in repeats.equal_suffixes(data, at[:0], 50)] == [0, 0]
 
 
 def test_common_string_amid_different_words_is_spread(spark, docs, monkeypatch):
-    monkeypatch.setattr(repeats, "BUCKET", 10_000)
+    for name, value in {"BUCKET": 80_000, "COMMON": 10_000, "SENT": 0}.items():
+        monkeypatch.setattr(repeats, name, value)
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
     rows = [(i, " ".join([text(9), "~ as everyone knows by now ~" + "-" * rng.randrange(40, 90), text(9)])) for i in range(1500)]
     rows += [(2000 + i, t[40:130]) for i, t in rows[:50]]
     sizes = {}
-    for row in repeats._filed(docs(rows), 50).select("bucket", "text").collect():
+    for row in repeats._filed(repeats._packed(docs(rows), 50), 50).select("bucket", "text").collect():
         sizes[row.bucket] = sizes.get(row.bucket, 0) + len(zstandard.ZstdDecompressor().decompress(row.text))
     assert max(sizes.values()) < 2 * sum(sizes.values()) / len(sizes)
     want = plain(rows, 50)
