@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5          # characters of the longest n-gram
+PIECE = 40           # longer words, as in languages written without spaces, are learned in pieces of this length
 UNKNOWN = "und"      # no letters, so no language
 _CACHE = 500_000     # words a task keeps the scores of
 
@@ -34,30 +35,38 @@ def _word_counts(batches):
     for batch in batches:
         counts = {}
         for lang, text in zip(batch["lang"], batch["text"]):
-            counts.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
-        rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items() if len(w) <= 40]
+            words = WORD.findall(text.lower())
+            counts.setdefault(lang, Counter()).update(w[i:i + PIECE] for w in words for i in range(0, len(w), PIECE))
+        rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
         yield pd.DataFrame(rows, columns=["lang", "word", "n"])
 
 
 def _frequencies(counts: DataFrame, key: str, most: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies of the ``most`` frequent keys, one array over the languages each."""
+    """Smoothed log frequencies of the keys most frequent in each language, one array over the languages each."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(most // max(len(languages), 1), 1)).select(key).distinct()
     by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-    top = counts.groupBy(key).agg(*by_lang, F.sum("n").alias("total")).orderBy(F.desc("total"), key).limit(most).toPandas()
-    table = top[[f"n{i}" for i in range(len(languages))]].to_numpy(dtype=float) + 0.5
-    return dict(zip(top[key], np.log(table / table.sum(axis=0))))
+    known = counts.join(top, key, "left_semi").groupBy(key).agg(*by_lang).toPandas() if languages else pd.DataFrame({key: []})
+    table = known[[f"n{i}" for i in range(len(languages))]].to_numpy(dtype=float) + 0.5
+    return dict(zip(known[key], np.log(table / table.sum(axis=0))))
 
 
-def fit(labelled: DataFrame, texts: int = 20_000, words: int = 100_000, grams: int = 100_000) -> Model:
-    """Learn from ``text`` and ``lang`` of about ``texts`` labelled rows, chosen by the hash of the text.
+def _sample(labelled: DataFrame, texts: int) -> DataFrame:
+    """Up to about ``texts`` different texts of each language, chosen by their hash; all of them in rarer languages."""
+    usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    shares = usable.groupBy("lang").agg((F.lit(texts) / F.approx_count_distinct("h", 0.02)).alias("share"))
+    # One row for each language.
+    chosen = usable.join(F.broadcast(shares), "lang").where(F.pmod("h", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    return chosen.select("lang", "text").distinct()
+
+
+def fit(labelled: DataFrame, texts: int = 10_000, words: int = 200_000, grams: int = 200_000) -> Model:
+    """Learn from ``text`` and ``lang`` of about ``texts`` different texts of each language.
 
     Rows without text or label are left out.  The model holds at most ``words``
-    words and ``grams`` n-grams, so it stays small at any input size."""
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    total = usable.count()
-    scale = 1 << 30
-    share = min(scale, scale * texts // max(total, 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share)
-    counts = (sample.mapInPandas(_word_counts, "lang string, word string, n long")
+    words and ``grams`` n-grams, shared out evenly among the languages, so it
+    stays small at any input size and rare languages keep theirs."""
+    counts = (_sample(labelled, texts).mapInPandas(_word_counts, "lang string, word string, n long")
               .groupBy("lang", "word").agg(F.sum("n").alias("n"))).persist()
     languages = [r.lang for r in counts.select("lang").distinct().orderBy("lang").collect()]
     pieces = lambda n: F.transform(F.sequence(F.lit(1), F.length("word") - (n - 1)), lambda i: F.substring("word", i, F.lit(n)))
@@ -65,6 +74,7 @@ def fit(labelled: DataFrame, texts: int = 20_000, words: int = 100_000, grams: i
     for n in range(1, LONGEST + 1):
         part = counts.where(F.length("word") >= n).select("lang", F.explode(pieces(n)).alias("gram"), "n")
         by_gram = part if by_gram is None else by_gram.unionAll(part)
+    by_gram = by_gram.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     model = Model(languages, _frequencies(counts, "word", words, languages), _frequencies(by_gram, "gram", grams, languages))
     counts.unpersist()
     return model

@@ -207,10 +207,11 @@ def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Every row counts as a document of its own, also if ids repeat or are missing."""
     path = new_folder(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    numbered.write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    found = classes(spark, rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("kept"))
-    dropped = found.join(kept, "class_id").where("_row != kept").select("_row")
-    return rows.join(small_table(dropped), "_row", "left_anti").drop("_row")
+    found = classes(spark, rows.select(F.col("number").alias("doc_id"), "row.text")).toDF("number", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = found.join(rows.select("number", "row.doc_id"), "number").groupBy("class_id").agg(F.min_by("number", order).alias("kept"))
+    dropped = found.join(kept, "class_id").where("number != kept").select("number")
+    return rows.join(small_table(dropped), "number", "left_anti").select("row.*")

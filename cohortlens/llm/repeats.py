@@ -27,9 +27,9 @@ SEED, WORD = 16, 8         # bytes of the string a stretch is filed under, and b
 SHALLOW = 16               # bytes compared by the multikey sort
 RUN = 2_000_000            # bytes of text in a run
 CELL = 8_000_000           # strings whose hashes are compared at once
-BUCKET = 40_000_000        # bytes of stretches in a bucket
+BUCKET = 20_000_000        # bytes of stretches in a bucket
 COMMON = 7_500_000         # bytes of stretches with the same string from which on they are spread
-PART = 4_000_000           # stretches sorted at once
+PART = 1_500_000           # stretches sorted at once
 MOST = 200                 # equal neighbouring stretches in a piece
 SENT = 64_000_000          # bytes that may be broadcast
 RUNS = "n_bytes long, n_pieces long, docs binary, sizes binary, text binary, starts binary, counts binary, seeds binary"
@@ -60,9 +60,12 @@ def _words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
 
 
-def _seed_hash(words: np.ndarray, at=slice(None)) -> np.ndarray:
-    """A hash of the 16 bytes from each position on."""
-    return _mix(words[at] + _mix(np.append(words[WORD:], np.zeros(WORD, dtype=np.uint64))[at]))
+def _seed_hash(words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the 16 bytes from each position on, or from the given ones."""
+    if at is None:
+        return _mix(words + _mix(np.append(words[WORD:], np.zeros(WORD, dtype=np.uint64))))
+    after = np.where(at + WORD < len(words), words[np.minimum(at + WORD, len(words) - 1)], np.uint64(0)) if len(at) else words[at]
+    return _mix(words[at] + _mix(after))
 
 
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ def _encode(spec: str, end_id: int, block_tokens: int):
         keys, counts, parts, size = [], [], [], 0
 
         def close():
-            row = [shard, block, start, size, np.concatenate(keys), np.concatenate(counts), *wavelet.build(np.concatenate(parts))]
+            row = [shard, block, start, size, sum(keys, []), np.concatenate(counts), *wavelet.build(np.concatenate(parts))]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCK)], schema=BLOCK)
 
         for batch in batches:
@@ -41,7 +41,7 @@ def _encode(spec: str, end_id: int, block_tokens: int):
             for a, b in text_runs(batch.column(1), 4 * block_tokens):
                 ids, sizes = enc.encode(batch.column(1).slice(a, b - a))
                 parts.append(np.insert(ids, np.cumsum(sizes), end_id))
-                keys.append(batch.column(0).slice(a, b - a).to_numpy(zero_copy_only=False))
+                keys.append(batch.column(0).slice(a, b - a).to_pylist())
                 counts.append(sizes + 1)
                 size += len(parts[-1])
                 if size >= block_tokens:

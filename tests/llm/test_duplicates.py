@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import decontaminate, near_dup, neighbours
@@ -164,3 +165,18 @@ def test_pipeline_stages_judge_each_row_where_ids_repeat_or_are_missing(spark, d
     assert texts(single) == sorted([(1, a), (2, b), (3, c), (-1, d)])
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs([(1, a), (1, QUESTION), (None, QUESTION), (None, b)]), str(tmp_path))
     assert texts(clean) == sorted([(1, a), (-1, b)])
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, docs, tmp_path):
+    rng = random.Random(11)
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Made-up texts, one with an invented credential.
+    table = docs([(i, " ".join(words(rng, 60)) + " token=abcdef123", "en") for i in range(4)])
+    extra = ["score", "lang_pred", "key", "spans", "blob", "_row", "row", "number", "doc", "class_id", "size"]
+    for name in extra:
+        table = table.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, table, str(tmp_path))
+        assert got.columns == table.columns
+        assert sorted(tuple(r) for r in got.select("doc_id", *extra).collect()) == [(i, *(f"{name}{i}" for name in extra)) for i in range(4)]
+    assert {r.doc_id for r in corpus_pipeline.pack(spark, table, str(tmp_path)).collect()} == {0, 1, 2, 3}

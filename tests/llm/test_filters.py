@@ -1,6 +1,7 @@
 """Language, URL, secret and placement operators on small tables.  All texts,
 sites and credentials below are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -28,6 +29,19 @@ def test_languages_of_known_unseen_and_empty_texts(docs):
     assert by_id[8] in ("de", "en")
 
 
+def test_unspaced_and_rare_languages_are_learned(docs):
+    rng = random.Random(4)
+    some = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    spaced = lambda letters: " ".join(some(letters, rng.randrange(2, 9)) for _ in range(60))
+    # Made-up languages: two common ones with many words, one without spaces, one with few and short texts.
+    common = [(spaced("abcdefgh"), "a") for _ in range(400)] + [(spaced("efghijkl"), "e") for _ in range(400)] + [(spaced("abcdefgh"), "a")] * 300
+    rare = [(some("いろはにほへと", 200), "i") for _ in range(5)] + [(some("uvwabc", 5), "u") for _ in range(6)]
+    model = language_id.fit(docs([(i, t, lang) for i, (t, lang) in enumerate(common + rare)]), texts=50, words=400, grams=400)
+    rows = [(0, some("いろはにほへと", 300)), (1, spaced("uvwabc")), (2, spaced("abcdefgh")), (3, spaced("efghijkl"))]
+    got = {r.doc_id: r.lang_pred for r in language_id.predict(docs(rows), model).collect()}
+    assert got == {0: "i", 1: "u", 2: "a", 3: "e"}
+
+
 def test_language_without_labelled_rows(docs):
     model = language_id.fit(docs([(1, "text")]))
     assert [tuple(r) for r in language_id.predict(docs([(1, "text")]), model).collect()] == [(1, "und", 0.0)]
