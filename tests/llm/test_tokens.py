@@ -101,6 +101,6 @@ def test_packing_keeps_every_token_within_the_budget(spark, docs):
 
 
 def test_rows_without_id_come_first(spark, docs, folder):
-    path = token_store.write(docs([(2, "b"), (None, "some text"), (None, None), (2**60 + 1, "c")]), folder(), SPEC, 2)
+    path = token_store.write(docs([(2, "b"), (None, "some text"), (None, None), (2**60 + 1, "c")]), folder(), read_tokenizer(), 2)
     got = sorted(token_store.documents(spark, path).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == [None, None, 2, 2**60 + 1] and [r.start for r in got][:2] == [0, 1]
