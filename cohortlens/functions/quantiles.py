@@ -1,23 +1,17 @@
 """Exact, linearly interpolated quantiles that scale past one task's memory.
 
 Spark's ``percentile`` aggregate is exact but keeps every distinct value of a
-group in a single buffer, and a global aggregate merges in one task.  For a
-continuous column over billions of rows that buffer does not fit.  The plan
-here is fully distributed instead:
-
-1. count each distinct value per group (map-side combined before the shuffle);
-2. cut each group's value range into buckets at approximate quantiles
-   (a mergeable sketch, ``percentile_approx``), so a bucket holds about 1/B of
-   the group's rows;
-3. total every bucket (a tiny table), turn the totals into rank offsets with a
-   window over that tiny table, and run a cumulative count inside each bucket;
-4. each wanted rank ``floor((n-1)q)`` and ``ceil((n-1)q)`` is located in its
-   bucket by an equi-join on ``(group, bucket)``, and the two values are
-   interpolated as ``lo + (hi - lo) * frac``.
-
-Nothing is collected to the driver; the result is a small DataFrame
-``(keys..., column_name, prob, value)`` that callers join back.  The same
-answer as pandas ``quantile`` / DuckDB ``quantile_cont``.
+group in a single buffer.  For a continuous column over billions of rows that
+buffer does not fit.  Here each wanted rank is bracketed instead:
+
+1. one scan takes a mergeable sketch of every column, and reads two values
+   from it that are sure to enclose the wanted rank;
+2. a second scan counts the values below each bracket, and keeps only those
+   inside, about one in a hundred for a continuous column;
+3. these few are sorted, the two values at ``floor((n-1)q)`` and
+   ``ceil((n-1)q)`` are picked and interpolated.
+
+The answer is the same as pandas ``quantile`` or DuckDB ``quantile_cont``.
 """
 
 from __future__ import annotations
@@ -25,139 +19,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import long_form
-from .ranking import search_sorted
+from .columns import clean_double, long_form
 
-# Buckets per group; the grid of the approximate boundaries.
-DEFAULT_BUCKETS = 32
+SKETCH = 4000     # size of a KLL sketch; in 99 of 100 cases its ranks are off by at most 0.13%
+MARGIN = 0.005    # distance of a bracket's ends from the wanted rank, which a sketch misses with no realistic chance
+SMALL = 10_000    # values of a column up to which all are sorted
 
 
 def value_counts_long(df: DataFrame, cols, keys=()) -> DataFrame:
     """``(keys..., column_name, value, _c)``: rows per distinct non-null value.
 
     One scan of the fact table; copies of a value combine map-side, so the
-    result is as large as the number of distinct values, not of rows.  Most
-    per-column statistics (quantiles, fences, moments, outlier counts) are
-    then computed from this table alone."""
+    result is as large as the number of distinct values, not of rows."""
     long = long_form(df, cols, keys=keys)
     return long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
 
 
-def exact_quantiles_long(
-    long: DataFrame,
-    probs,
-    keys=("column_name",),
-    value_col="value",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact quantiles of ``value_col`` per ``keys`` on a long-form frame.
-
-    ``long`` must already exclude null and NaN values.  Returns
-    ``(keys..., prob, value, n)``; groups are those present in ``long``.
-    """
-    keys = list(keys)
-    counts = long.groupBy(*keys, F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("_c"))
-    out = quantiles_from_counts(counts, probs, keys, buckets)
-    return out.withColumnRenamed("value", value_col) if value_col != "value" else out
-
-
-def quantiles_from_counts(counts: DataFrame, probs, keys=("column_name",), buckets: int = DEFAULT_BUCKETS):
-    """Exact quantiles from a ``(keys..., value, _c)`` value-count table."""
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    grid = [i / buckets for i in range(1, buckets)]
-    # Bucket edges are sketch quantiles of the distinct values, so every
-    # bucket holds about 1/B of a group's distinct values.
-    bounds = counts.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"),
-        F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), 10000).alias("_bounds"),
-    )
-    # One row per group (column x optional class), so broadcasting is bounded.
-    bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
-        "_b", search_sorted(F.col("value"), F.col("_bounds"), len(grid))
-    )
-
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
-    w_off = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_bucket.withColumn("_bend", F.sum("_bt").over(w_off)).withColumn(
-        "_bstart", F.col("_bend") - F.col("_bt")
-    )
-
-    probs_col = F.explode(F.array(*[F.lit(p) for p in probs])).alias("prob")
-    targets = bounds.select(*keys, "_n", probs_col).withColumn(
-        "_pos", (F.col("_n") - 1).cast("double") * F.col("prob")
-    )
-    targets = targets.withColumn("_rlo", F.floor("_pos").cast("long")).withColumn(
-        "_rhi", F.ceil("_pos").cast("long")
-    ).withColumn("_frac", F.col("_pos") - F.col("_rlo"))
-    wanted = targets.select(
-        *keys, "prob", "_n", "_frac",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("_side"), F.col("_rlo").alias("_r")),
-            F.struct(F.lit(1).alias("_side"), F.col("_rhi").alias("_r")),
-        )).alias("_t"),
-    ).select(*keys, "prob", "_n", "_frac", "_t._side", "_t._r")
-    located = wanted.join(
-        offsets,
-        [wanted[k] == offsets[k] for k in keys]
-        + [offsets["_bstart"] <= wanted["_r"], wanted["_r"] < offsets["_bend"]],
-    ).select(*[wanted[k] for k in keys], "prob", "_n", "_frac", "_side", "_r", "_b", "_bstart")
-
-    # ``located`` holds two rows per (group, prob): safe to broadcast.  Only
-    # the buckets it names are sorted.
-    w_run = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    named = F.broadcast(located.select(*keys, "_b").distinct())
-    running = bucketed.select(*keys, "_b", "value", "_c").join(named, [*keys, "_b"], "left_semi").withColumn(
-        "_cend", F.sum("_c").over(w_run)
-    )
-    hits = F.broadcast(located).join(running, keys + ["_b"]).where(
-        (F.col("_bstart") + F.col("_cend") - F.col("_c") <= F.col("_r"))
-        & (F.col("_r") < F.col("_bstart") + F.col("_cend"))
-    )
-    out = hits.groupBy(*keys, "prob").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_hi"),
-        F.max("_frac").alias("_frac"),
-        F.max("_n").alias("n"),
-    )
-    return out.select(
-        *keys,
-        "prob",
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"),
-        "n",
-    )
-
-
-def exact_quantiles(df: DataFrame, cols, probs, group_cols=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def _about(df: DataFrame, cols, probs, keys) -> DataFrame:
+    """Moments of each group's columns, and the ends ``_e0``, ``_e1``... of the brackets around each quantile in turn."""
+    def edges(v):
+        sketch = F.kll_sketch_agg_double(v, F.lit(SKETCH))
+        for p in probs:
+            for at, end in ((p - MARGIN, float("-inf")), (p + MARGIN, float("inf"))):
+                # The outermost ranks have no margin beyond them, and small columns need no brackets.
+                yield F.when(F.count(v) <= SMALL, F.lit(end)).otherwise(F.kll_sketch_get_quantile_double(sketch, F.lit(at)) if 0 < at < 1 else F.lit(end))
+
+    def stats(c):
+        v = clean_double(c)
+        return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+                        *[e.alias(f"_e{i}") for i, e in enumerate(edges(v))])
+
+    columns = df.groupBy(*keys).agg(F.array(*[stats(c) for c in cols]).alias("_c"))
+    return columns.select(*keys, F.explode("_c").alias("_c")).select(*keys, "_c.*").where("n > 0")
+
+
+def bracketed(df: DataFrame, cols, about: DataFrame, probs, keys) -> DataFrame:
+    """How many of each group's values equal each ``value`` inside a bracket, with a null ``value`` for all others.
+
+    ``_below0``... count the values below each bracket and ``_ss`` sums squared deviations; both are partial."""
+    v, inside = F.col("value"), F.lit(False)
+    for k in range(len(probs)):
+        inside = inside | ((v >= F.col(f"_e{2 * k}")) & (v <= F.col(f"_e{2 * k + 1}")))
+    known = long_form(df, cols, keys=keys).join(about, [*keys, "column_name"])
+    deviation = v - F.col("mean")
+    return known.select("*", F.when(inside, v).alias("_inside")).groupBy(*keys, "column_name", F.col("_inside").alias("value")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(deviation * deviation).alias("_ss"),
+        *[F.count_if(v < F.col(f"_e{2 * k}")).alias(f"_below{k}") for k in range(len(probs))])
+
+
+def column_summary(df: DataFrame, cols, probs, group_cols=()) -> DataFrame:
+    """Moments and exact quantiles of several columns of a wide table.
+
+    Returns ``(group_cols..., column_name, n, mean, ss, min, max, quantiles)``
+    for every group and column that has a value (null and NaN are none):
+    ``ss`` is the sum of squared deviations from the mean, ``quantiles`` an
+    array in the order of ``probs``."""
+    keys, probs = list(group_cols), [float(p) for p in probs]
+    # One row of a few numbers per group and column.  It is read once, as a sketch taken again may differ.
+    about = _about(df, list(cols), probs, keys)
+    about = F.broadcast(df.sparkSession.createDataFrame(about.collect(), about.schema))
+    counts = bracketed(df, cols, about, probs, keys).join(about, [*keys, "column_name"])
+    v, keys = F.col("value"), [*keys, "column_name"]
+    each = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"_below{k}").alias("below"), ((F.col("n") - 1) * p).alias("at"),
+                 F.when((v >= F.col(f"_e{2 * k}")) & (v <= F.col(f"_e{2 * k + 1}")), F.col("_n")).otherwise(0).alias("n"))
+        for k, p in enumerate(probs)])).alias("_q")
+    group = Window.partitionBy(*keys, "_q.k")
+    upto = group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = ["n", "mean", "min", "max"]
+    ranked = counts.select(*keys, *moments, "_ss", "value", each).withColumn("_end", F.sum("_q.below").over(group) + F.sum("_q.n").over(upto))
+    holds = lambda rank: (F.col("_end") - F.col("_q.n") <= rank) & (rank < F.col("_end"))
+    low, high = F.floor("_q.at"), F.ceil("_q.at")
+    picked = ranked.groupBy(*keys, "_q.k", *moments).agg(
+        F.sum("_ss").alias("ss"), F.max(F.col("_q.at") - low).alias("_part"), F.max(F.when(holds(low), v)).alias("_a"), F.max(F.when(holds(high), v)).alias("_b"))
+    value = F.coalesce(F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_part"), F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+    return picked.groupBy(*keys, *moments).agg(
+        F.max("ss").alias("ss"), F.transform(F.sort_array(F.collect_list(F.struct("k", value.alias("value")))), lambda q: q["value"]).alias("quantiles"))
+
+
+def exact_quantiles(df: DataFrame, cols, probs, group_cols=()) -> DataFrame:
     """Exact quantiles of several columns of a wide table.
 
     Returns ``(group_cols..., column_name, prob, value, n)`` for every group
-    and column that has at least one non-null, non-NaN value.
-    """
-    counts = value_counts_long(df, cols, keys=group_cols)
-    return quantiles_from_counts(counts, probs, keys=list(group_cols) + ["column_name"], buckets=buckets)
+    and column that has at least one non-null, non-NaN value."""
+    probs = [float(p) for p in probs]
+    found = column_summary(df, cols, probs, group_cols)
+    return found.select(*group_cols, "column_name", "n", F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), F.col("quantiles").alias("value")))
+                        .alias("_q")).select(*group_cols, "column_name", "_q.prob", "_q.value", "n")
 
 
-def quartile_fences(df: DataFrame, cols, k: float = 1.5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quartile_fences(df: DataFrame, cols, k: float = 1.5) -> DataFrame:
     """Tukey fences per column: ``(column_name, q1, q3, lower_fence, upper_fence)``."""
-    return fences_from_counts(value_counts_long(df, cols), k, buckets)
-
-
-def fences_from_counts(counts: DataFrame, k: float = 1.5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Tukey fences from a ``(column_name, value, _c)`` value-count table."""
-    q = quantiles_from_counts(counts, [0.25, 0.75], ["column_name"], buckets)
-    wide = q.groupBy("column_name").agg(
-        F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    return wide.select(
-        "column_name", "q1", "q3",
-        (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
-        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"),
-    )
+    q1, q3 = F.get("quantiles", F.lit(0)), F.get("quantiles", F.lit(1))
+    return column_summary(df, cols, [0.25, 0.75]).select(
+        "column_name", q1.alias("q1"), q3.alias("q3"), (q1 - F.lit(k) * (q3 - q1)).alias("lower_fence"), (q3 + F.lit(k) * (q3 - q1)).alias("upper_fence"))
 
 
 def one_row(long: DataFrame, names, value_cols, name_col="column_name") -> DataFrame:

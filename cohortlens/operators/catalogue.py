@@ -85,20 +85,25 @@ def at_risk_list(scores: DataFrame, learners: DataFrame, programmes: DataFrame,
     """Learners a run rates at or above the risk marker, highest risk first.
 
     ``run`` is a run id, or a one-row DataFrame with a ``run_id`` column.
-    Positions are exact and consecutive; no single task ranks the list."""
+    Positions are exact and consecutive; no single task ranks the list, and
+    only the scores are sorted."""
+    ranked = sorted_position(risky_scores(scores, run, marker), [F.desc("p_dropout"), F.asc(P.ID)])
+    with_course = ranked.join(learner_course(learners), P.ID, "left")
+    cat = small_table(programmes.select("course", "programme"))
+    return with_course.join(cat, "course", "left").select(
+        P.ID, "p_dropout", "predicted", F.col("course").cast("int").alias("course"), "programme",
+        F.col("position").cast("int").alias("position"))
+
+
+def risky_scores(scores: DataFrame, run, marker: float = P.RISK_MARKER) -> DataFrame:
+    """A run's scores at or above the risk marker."""
     p = F.col("p_dropout")
     risky = scores.where(p.isNotNull() & (p >= marker))
     if isinstance(run, DataFrame):
         risky = risky.join(F.broadcast(run.select("run_id")), "run_id")
     else:
         risky = risky.where(F.col("run_id") == run)
-    rows = risky.select(P.ID, "p_dropout", "predicted")
-    with_course = rows.join(learner_course(learners), P.ID, "left")
-    cat = small_table(programmes.select("course", "programme"))
-    full = with_course.join(cat, "course", "left")
-    ranked = sorted_position(full, [F.desc("p_dropout"), F.asc(P.ID)])
-    return ranked.select(P.ID, "p_dropout", "predicted", F.col("course").cast("int").alias("course"), "programme",
-                         F.col("position").cast("int").alias("position"))
+    return risky.select(P.ID, "p_dropout", "predicted")
 
 
 def programme_risk_summary(scores: DataFrame, learners: DataFrame, programmes: DataFrame, run,

@@ -12,62 +12,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.columns import CLASSES, clean_double, explode_rows, long_form, outcome_class, round_half_even
-from ..functions.quantiles import exact_quantiles, exact_quantiles_long, quantiles_from_counts
-
-
-def _classed_long(df: DataFrame, cols, target: str) -> DataFrame:
-    """Long form ``(class, column_name, value)`` over rows that have a class."""
-    with_cls = df.select(outcome_class(target).alias("class"), *cols).where(F.col("class").isNotNull())
-    return long_form(with_cls, cols, keys=["class"])
+from ..functions.columns import CLASSES, clean_double, explode_rows, outcome_class, round_half_even
+from ..functions.quantiles import column_summary
 
 
 def grouped_stats(df: DataFrame, cols=P.KEY_NUMERIC, target: str = P.TARGET, digits: int = 2) -> DataFrame:
-    """Per class and column: count, mean, exact median, sample std, min, max.
-
-    All from one table of counts per (class, column, value): a single scan of
-    the fact table, with two-pass moments over the distinct values."""
+    """Per class and column: count, mean, exact median, sample std, min, max."""
     cols = list(cols)
     keys = ["class", "column_name"]
-    counts = _classed_long(df, cols, target).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    first = counts.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    # One row per class and column: a bounded broadcast.
-    dev = counts.join(F.broadcast(first.select(*keys, "mean")), keys).groupBy(*keys).agg(
-        F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss"))
-    med = quantiles_from_counts(counts, [0.5], keys).select(*keys, F.col("value").alias("median"))
+    classed = df.select(outcome_class(target).alias("class"), *cols).where(F.col("class").isNotNull())
+    found = column_summary(classed, cols, [0.5], ["class"])
     # Classes present whose values are all null still get a row with count 0.
     present = df.select(outcome_class(target).alias("class")).where(F.col("class").isNotNull()).groupBy(
         "class").agg(F.lit(1).alias("_o"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     spine = present.select("class").crossJoin(F.broadcast(names))
-    out = spine.join(first, keys, "left").join(dev, keys, "left").join(med, keys, "left")
-    std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    out = spine.join(F.broadcast(found), keys, "left")
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1)))
 
     def r(c):
         return round_half_even(c, digits)
 
     return out.select(
-        "class", "column_name", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"),
-        r(F.col("mean")).alias("mean"), r(F.col("median")).alias("median"), r(std).alias("std"),
+        "class", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
+        r(F.col("mean")).alias("mean"), r(F.get("quantiles", F.lit(0))).alias("median"), r(std).alias("std"),
         r(F.col("min")).alias("min"), r(F.col("max")).alias("max"),
     )
 
 
 def column_quantiles(df: DataFrame, cols=P.KEY_NUMERIC, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles and the mean of each column, one row per column and prob."""
-    cols = list(cols)
-    q = exact_quantiles(df, cols, probs)
-    means = long_form(df, cols).groupBy("column_name").agg(F.avg("value").alias("mean"))
-    spark = df.sparkSession
-    spine = spark.createDataFrame([(c, float(p)) for c in cols for p in probs], "column_name string, prob double")
-    return (
-        spine.join(q.select("column_name", "prob", "value"), ["column_name", "prob"], "left")
-        .join(F.broadcast(means), "column_name", "left")
-        .select("column_name", "prob", "value", "mean")
-    )
+    probs = [float(p) for p in probs]
+    found = column_summary(df, cols, probs)
+    spine = df.sparkSession.createDataFrame([(c, i, p) for c in cols for i, p in enumerate(probs)], "column_name string, i int, prob double")
+    return spine.join(F.broadcast(found), "column_name", "left").select("column_name", "prob", F.get("quantiles", F.col("i")).alias("value"), "mean")
 
 
 def crosstab(df: DataFrame, col: str = P.GENDER, target: str = P.TARGET, percent: bool = False) -> DataFrame:
@@ -159,30 +137,21 @@ def grouped_histogram(
 
 
 def box_summary(df: DataFrame, col: str = P.AGE, target: str = P.TARGET, k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier count overall ('All') and per class,
-    all from one table of counts per (group, value)."""
+    """Quartiles, whiskers and outlier count overall ('All') and per class."""
     vals = df.select(
         F.explode(F.array(F.lit("All"), outcome_class(target))).alias("group"), clean_double(col).alias("value")
     ).where(F.col("group").isNotNull() & F.col("value").isNotNull())
-    counts = vals.groupBy("group", "value").agg(F.count(F.lit(1)).alias("_c"))
-    q = quantiles_from_counts(counts, [0.25, 0.5, 0.75], ["group"]).groupBy("group").agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
-          for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("group", "q1", "median", "q3",
-                      (F.col("q1") - k * iqr).alias("_lo"), (F.col("q3") + k * iqr).alias("_hi"))
-    # One row per group (at most four), so the broadcast is bounded.
-    joined = counts.join(F.broadcast(fences), "group")
+    q1, median, q3 = (F.get("quantiles", F.lit(i)) for i in range(3))
+    fences = column_summary(vals, ["value"], [0.25, 0.5, 0.75], ["group"]).select(
+        "group", "n", q1.alias("q1"), median.alias("median"), q3.alias("q3"), (q1 - k * (q3 - q1)).alias("_lo"), (q3 + k * (q3 - q1)).alias("_hi"))
     v = F.col("value")
-    agg = joined.groupBy("group").agg(
+    # One row per group (at most four), so the broadcasts are bounded.
+    agg = vals.join(F.broadcast(fences.select("group", "_lo", "_hi")), "group").groupBy("group").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_c")).otherwise(F.lit(0)))
-        .cast("long").alias("n_outliers"),
-        F.sum("_c").cast("long").alias("n"),
+        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_outliers"),
     )
-    return fences.join(agg, "group").select(
+    return F.broadcast(fences).join(agg, "group").select(
         "group", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers", "n"
     )
 
@@ -200,10 +169,8 @@ def density_by_class(df: DataFrame, col: str = P.ADMISSION, points: int = 100, t
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("vmin"), F.max("value").alias("vmax"),
     )
-    q = exact_quantiles_long(vals, [0.25, 0.75], keys=["class"]).groupBy("class").agg(
-        (F.max(F.when(F.col("prob") == 0.75, F.col("value")))
-         - F.max(F.when(F.col("prob") == 0.25, F.col("value")))).alias("iqr")
-    )
+    q = column_summary(vals, ["value"], [0.25, 0.75], ["class"]).select(
+        "class", (F.get("quantiles", F.lit(1)) - F.get("quantiles", F.lit(0))).alias("iqr"))
     s, iqr = F.col("s"), F.col("iqr")
     spread = F.when(iqr == 0, s).otherwise(F.least(s, iqr / 1.349))
     bw = stats.join(q, "class").select(

@@ -19,7 +19,7 @@ from .evaluation import learner_labels
 from .features import fence_row
 
 ALL, UNKNOWN = "All", "unknown"
-RISK_FACTORS = ("Low 1st Semester Grades", "Older Students (>75th percentile)", "Students with Debt")
+RISK_FACTORS = ("Low 1st Semester Grades", "Students with Debt", "Older Students (>75th percentile)")
 FORM_FEATURES = tuple(FO.FEATURE_BINDING.values())
 
 
@@ -108,7 +108,9 @@ def form_feature_drift(forms: DataFrame, learners: DataFrame) -> DataFrame:
 
 def early_warning_alerts(scores: DataFrame, runs: DataFrame, learners: DataFrame, programmes: DataFrame,
                          marker: float = P.RISK_MARKER) -> DataFrame:
-    """Learners the newest scored run puts at or above the marker, their probability in the run before, and their risk factors."""
+    """Learners the newest scored run puts at or above the marker, their probability in the run before, and their risk factors.
+
+    Debt is a risk factor only if some learners have it and others do not."""
     newest = (runs.where("status = 'ok'").join(scores.select("run_id").distinct(), "run_id", "left_semi")
               .orderBy(F.desc("trained_at"), F.desc("run_id")).limit(2))
     # Two rows at most, so one window over all of them is fine.
@@ -117,7 +119,8 @@ def early_warning_alerts(scores: DataFrame, runs: DataFrame, learners: DataFrame
         F.max(F.when(F.col("age") == 1, clean_double("p_dropout"))).alias("p_dropout"),
         F.max(F.when(F.col("age") == 2, clean_double("p_dropout"))).alias("previous_p_dropout")).where(F.col("p_dropout") >= marker)
     limits = _quantile_row(learners, [("g_q1", P.GRADE1, 0.25), ("a_q3", P.AGE, 0.75)])
-    holds = (clean_double(P.GRADE1) <= F.col("g_q1"), clean_double(P.AGE) >= F.col("a_q3"), F.col(P.DEBT) == 1)
+    limits = limits.crossJoin(F.broadcast(learners.agg((F.min(P.DEBT) < F.max(P.DEBT)).alias("debt_varies"))))
+    holds = (clean_double(P.GRADE1) <= F.col("g_q1"), (F.col(P.DEBT) == 1) & F.col("debt_varies"), clean_double(P.AGE) >= F.col("a_q3"))
     about = _with_row(learners.select(P.ID, P.COURSE, P.GRADE1, P.AGE, P.DEBT), limits).groupBy(P.ID).agg(
         F.min(P.COURSE).alias("course"), *[F.max(h).alias(f"f{i}") for i, h in enumerate(holds)])
     factors = F.array_compact(F.array(*[F.when(F.col(f"f{i}"), F.lit(name)) for i, name in enumerate(RISK_FACTORS)]))

@@ -16,9 +16,7 @@ from ..functions.columns import (
     CLASSES, EVENT_CLASS, explode_rows, is_missing, long_form, numeric_columns, outcome_class,
 )
 from ..functions.ranking import sorted_position
-from ..functions.quantiles import (
-    fences_from_counts, quantiles_from_counts, value_counts_long,
-)
+from ..functions.quantiles import column_summary, quartile_fences
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -75,30 +73,14 @@ def duplicate_count(df: DataFrame, cols=None) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column.
-
-    Everything comes from the per-column value-count table (one scan of the
-    fact table): moments are two-pass sums over distinct values weighted by
-    their counts."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     cols = list(cols or numeric_columns(df))
-    values = value_counts_long(df, cols)
-    first = values.groupBy("column_name").agg(
-        F.sum("_c").alias("_n"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    # One row per column: a bounded broadcast.
-    dev = values.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
-        F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss")
-    )
-    q = quantiles_from_counts(values, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n) for p, n in
-          ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
-    )
+    found = column_summary(df, cols, [0.25, 0.5, 0.75])
     spine = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = spine.join(first, "column_name", "left").join(dev, "column_name", "left").join(q, "column_name", "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
-    return out.select("column_name", n.alias("count"), "mean", std.alias("std"), "min", "q25", "q50", "q75", "max")
+    quartile = lambda i: F.get("quantiles", F.lit(i)).alias(f"q{25 * (i + 1)}")
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1)))
+    return spine.join(F.broadcast(found), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("count"), "mean", std.alias("std"), "min", *map(quartile, range(3)), "max")
 
 
 def distinct_values(df: DataFrame, col: str = P.TARGET) -> DataFrame:
@@ -150,21 +132,13 @@ def low_cardinality_columns(df: DataFrame, below: int = 20, cols=None) -> DataFr
 def capped_cells(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     """Per column, cells strictly outside the Tukey fences: ``(column_name, lower_fence, upper_fence, capped)``."""
     cols = list(cols or numeric_columns(df))
-    values = value_counts_long(df, cols)
-    fences = fences_from_counts(values, k)
-    # Fences and outlier counts both come from the value-count table: one
-    # scan of the fact table; the fences are one row per column.
+    # One row per column: bounded broadcasts.
+    fences = F.broadcast(quartile_fences(df, cols, k).select("column_name", "lower_fence", "upper_fence"))
     outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-    counts = values.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
-        F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).cast("long").alias("capped")
-    )
+    counts = long_form(df, cols).join(fences, "column_name").groupBy("column_name", "lower_fence", "upper_fence").agg(F.count_if(outside).alias("capped"))
     spine = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (
-        spine.join(F.broadcast(fences), "column_name", "left")
-        .join(F.broadcast(counts), "column_name", "left")
-        .select("column_name", "lower_fence", "upper_fence",
-                F.coalesce(F.col("capped"), F.lit(0).cast("long")).alias("capped"))
-    )
+    return spine.join(F.broadcast(counts), "column_name", "left").select(
+        "column_name", "lower_fence", "upper_fence", F.coalesce("capped", F.lit(0)).cast("long").alias("capped"))
 
 
 def _row_summary(df: DataFrame, target: str) -> DataFrame:

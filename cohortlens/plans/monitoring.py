@@ -117,11 +117,11 @@ s AS (SELECT learner_id, age, {clean('p_dropout')} AS p FROM model_scores JOIN r
 f AS (SELECT learner_id, min(Course) AS course,
              coalesce(bool_or({G1} <= (SELECT quantile_cont({G1}, 0.25) FROM learners)), false) AS low,
              coalesce(bool_or({AGE} >= (SELECT quantile_cont({AGE}, 0.75) FROM learners)), false) AS old,
-             coalesce(bool_or(Debtor = 1), false) AS debt FROM learners GROUP BY 1)
+             coalesce(bool_or(Debtor = 1), false) AND (SELECT min(Debtor) < max(Debtor) FROM learners) AS debt FROM learners GROUP BY 1)
 SELECT a.learner_id, a.p AS p_dropout, b.p AS previous_p_dropout, coalesce(b.p, 0) < 0.7 AS is_new, f.course, programme,
        list_concat(CASE WHEN low THEN ['Low 1st Semester Grades'] ELSE [] END,
-                   CASE WHEN old THEN ['Older Students (>75th percentile)'] ELSE [] END,
-                   CASE WHEN debt THEN ['Students with Debt'] ELSE [] END) AS factors
+                   CASE WHEN debt THEN ['Students with Debt'] ELSE [] END,
+                   CASE WHEN old THEN ['Older Students (>75th percentile)'] ELSE [] END) AS factors
 FROM s a LEFT JOIN (SELECT * FROM s WHERE age = 2) b USING (learner_id) LEFT JOIN f USING (learner_id)
 LEFT JOIN programmes ON programmes.course = f.course
 WHERE a.age = 1 AND a.p >= 0.7

@@ -23,11 +23,11 @@ def test_quartiles_and_fences(spark):
     assert capped[-1]["x"] == 8.5
 
 
-def test_quantiles_many_buckets_and_ties(spark):
-    # Made-up values with heavy ties spread over several buckets.
+def test_quantiles_with_ties(spark):
+    # Made-up values with heavy ties.
     vals = [float(i % 7) for i in range(1000)] + [1000.0]
     df = _df(spark, [(i, v) for i, v in enumerate(vals)], "learner_id long, x double")
-    got = {r["prob"]: r["value"] for r in exact_quantiles(df, ["x"], [0.1, 0.33, 0.5, 0.9, 1.0], buckets=8).collect()}
+    got = {r["prob"]: r["value"] for r in exact_quantiles(df, ["x"], [0.1, 0.33, 0.5, 0.9, 1.0]).collect()}
     s = sorted(vals)
     for p, v in got.items():
         pos = (len(s) - 1) * p

@@ -35,3 +35,20 @@ def test_drift_distance_of_half_overlapping_values(spark, sf0001):
     learners = spark.createDataFrame([record | {"Age_at_enrollment": a} for a in (22, 23)], learner.schema)
     found = M.form_feature_drift(forms, learners).where("feature = 'Age_at_enrollment'").first()
     assert (found.n_forms, found.form_mean, found.record_mean, found.distance) == (2, 21.5, 22.5, 0.5)
+
+
+def test_risk_factors_of_an_alert(spark):
+    runs = spark.createDataFrame([(1, "ok", "2026-01-01")], "run_id long, status string, trained_at string")
+    scores = spark.createDataFrame([(1, i, 0.9) for i in range(4)], "run_id long, learner_id long, p_dropout double")
+    programmes = spark.createDataFrame([], "course int, programme string")
+    rows = [(0, 7, 5.0, 40, 1), (1, 7, 15.0, 20, 1), (2, 7, 15.0, 20, 0), (3, 7, 15.0, 20, 0), (4, 7, 15.0, 20, 0)]
+    schema = "learner_id long, Course int, Curricular_units_1st_sem_grade double, Age_at_enrollment int, Debtor int"
+
+    def factors(rows):
+        found = M.early_warning_alerts(scores, runs, spark.createDataFrame(rows, schema), programmes)
+        return {r.learner_id: r.factors for r in found.collect()}
+
+    grades, debt, age = "Low 1st Semester Grades", "Students with Debt", "Older Students (>75th percentile)"
+    assert factors(rows)[0] == [grades, debt, age]
+    # Debt that everyone has tells learners apart no more.
+    assert factors([(*r[:4], 1) for r in rows])[0] == [grades, age]

@@ -2,7 +2,9 @@
 
 import pytest
 
+from cohortlens.operators import catalogue
 from cohortlens.plans import analysis, dashboard, evaluation, forms, profile
+from cohortlens.sources.tables import model_scores
 
 JOBS = [
     dashboard.risk_factor_table, dashboard.kpi_panel, dashboard.grade_transition_crosstab,
@@ -33,5 +35,6 @@ def test_scan_reads_only_used_columns(spark, sf0001):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
-    plan = _plan(evaluation.at_risk_list(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(p_dropout), GreaterThanOrEqual(p_dropout,0.7)" in plan
+    plan = _plan(catalogue.risky_scores(model_scores(spark, sf0001), 1))
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "IsNotNull(p_dropout)" in pushed and "GreaterThanOrEqual(p_dropout,0.7)" in pushed
