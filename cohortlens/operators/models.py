@@ -50,7 +50,7 @@ DEFAULT_PARAMS = {
 }
 
 PROB_NAMES = ("p_dropout", "p_enrolled", "p_graduate")
-FIT_PARTITIONS = 32  # of the training rows; the same on every cluster, as trees depend on it
+FIT_ROWS, FIT_LEAST = 100_000, 4  # training rows in a partition, and least partitions; not the cluster's, as trees depend on them
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib builds
 
 
@@ -259,9 +259,10 @@ def fit(train: DataFrame, family: str, params: dict | None = None, columns=None,
 def training_vectors(train: DataFrame, prep_model: PipelineModel) -> DataFrame:
     """Prepared rows for fitting, in a placement and order that only the rows decide."""
     keyed = train.withColumn("_row", F.xxhash64(*train.columns))
+    parts = max(FIT_LEAST, -(-train.count() // FIT_ROWS))
     return (_binary_labels(prep_model.transform(keyed), len(CLASSES))
             .select("_row", "features", "label", *[f"_y{i}" for i in range(len(CLASSES))])
-            .repartition(FIT_PARTITIONS, "_row").sortWithinPartitions("_row"))
+            .repartition(parts, "_row").sortWithinPartitions("_row"))
 
 
 def _platt(svms, cal: DataFrame, classes):
