@@ -27,9 +27,9 @@ SEED, WORD = 16, 8         # bytes of the string a stretch is filed under, and b
 SHALLOW = 16               # bytes compared by the multikey sort
 RUN = 2_000_000            # bytes of text in a run
 CELL = 8_000_000           # strings whose hashes are compared at once
-BUCKET = 20_000_000        # bytes of stretches in a bucket
+BUCKET = 12_000_000        # bytes of stretches in a bucket
 COMMON = 7_500_000         # bytes of stretches with the same string from which on they are spread
-PART = 1_500_000           # stretches sorted at once
+PART = 400_000             # stretches sorted at once
 MOST = 200                 # equal neighbouring stretches in a piece
 SENT = 64_000_000          # bytes that may be broadcast
 RUNS = "n_bytes long, n_pieces long, docs binary, sizes binary, text binary, starts binary, counts binary, seeds binary"
