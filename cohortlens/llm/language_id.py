@@ -60,7 +60,7 @@ def _sample(labelled: DataFrame, texts: int) -> DataFrame:
     return chosen.select("lang", "text").distinct()
 
 
-def fit(labelled: DataFrame, texts: int = 10_000, words: int = 200_000, grams: int = 200_000) -> Model:
+def fit(labelled: DataFrame, texts: int = 10_000, words: int = 100_000, grams: int = 100_000) -> Model:
     """Learn from ``text`` and ``lang`` of about ``texts`` different texts of each language.
 
     Rows without text or label are left out.  The model holds at most ``words``

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -206,12 +207,11 @@ def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row of each class of near-duplicates: the one with the least id, or any if none has an id.
 
     Every row counts as a document of its own, also if ids repeat or are missing."""
-    path = new_folder(spark, "numbered")
-    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
-    numbered.write.option("compression", "zstd").parquet(path)
+    path, number = new_folder(spark, "numbered"), f"number_{uuid.uuid4().hex}"   # a name that no column of the documents has
+    docs.withColumn(number, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    found = classes(spark, rows.select(F.col("number").alias("doc_id"), "row.text")).toDF("number", "class_id")
+    found = classes(spark, rows.select(F.col(number).alias("doc_id"), "text")).toDF("number", "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
-    kept = found.join(rows.select("number", "row.doc_id"), "number").groupBy("class_id").agg(F.min_by("number", order).alias("kept"))
-    dropped = found.join(kept, "class_id").where("number != kept").select("number")
-    return rows.join(small_table(dropped), "number", "left_anti").select("row.*")
+    kept = found.join(rows.select(F.col(number).alias("number"), "doc_id"), "number").groupBy("class_id").agg(F.min_by("number", order).alias("kept"))
+    dropped = found.join(kept, "class_id").where("number != kept").select(F.col("number").alias(number))
+    return rows.join(small_table(dropped), number, "left_anti").drop(number)

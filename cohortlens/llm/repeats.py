@@ -31,7 +31,6 @@ BUCKET = 12_000_000        # bytes of stretches in a bucket
 COMMON = 7_500_000         # bytes of stretches with the same string from which on they are spread
 PART = 400_000             # stretches sorted at once
 MOST = 200                 # equal neighbouring stretches in a piece
-SENT = 64_000_000          # bytes that may be broadcast
 RUNS = "n_bytes long, n_pieces long, docs binary, sizes binary, text binary, starts binary, counts binary, seeds binary"
 PIECES = "bucket long, run long, docs binary, starts binary, counts binary, seeds binary, text binary, spans binary"
 
@@ -372,9 +371,9 @@ def _packed(docs: DataFrame, length: int) -> DataFrame:
     return docs.sparkSession.read.schema(RUNS + ", run long").parquet(path)
 
 
-def _beside(runs: DataFrame, found: DataFrame, size: int, how: str) -> DataFrame:
-    """The runs with what was ``found`` for them; up to 64 MB of that are broadcast, so that no text is shuffled."""
-    return runs.join(F.broadcast(found) if size <= SENT else found, "run", how)
+def _beside(runs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The runs with what was ``found`` for them, which grows with the texts and so is never broadcast."""
+    return runs.join(found.hint("merge"), "run", how)
 
 
 def _filed(runs: DataFrame, length: int) -> DataFrame:
@@ -389,12 +388,12 @@ def _filed(runs: DataFrame, length: int) -> DataFrame:
     (runs.mapInArrow(_strings(cells), "cell long, run long, strings binary, several binary").groupBy("cell")
      .applyInArrow(_shared, "run long, cell long, size long, n long, marks binary").write.parquet(path))
     marks = spark.read.schema("run long, cell long, size long, n long, marks binary").parquet(path)
-    shared, sent = marks.agg(F.sum("n"), F.sum(F.octet_length("marks") + 40)).first()
+    shared = marks.agg(F.sum("n")).first()[0]
     found = marks.groupBy("run").agg(F.collect_list(F.struct("cell", "size", "marks")).alias("found"))
     # A piece is about a filing string's share of the text and the rest of its last stretch.
     buckets = (shared or 0) * (length + 20) // BUCKET + 1
     common = np.array([r.string for r in common], dtype=np.int64).view(np.uint64)
-    return _beside(runs, found, sent or 0, "inner").mapInArrow(_file(length, cells, buckets, common), PIECES)
+    return _beside(runs, found, "inner").mapInArrow(_file(length, cells, buckets, common), PIECES)
 
 
 def _spans(runs: DataFrame, length: int) -> DataFrame:
@@ -430,7 +429,7 @@ def remove(docs: DataFrame, length: int = 50) -> DataFrame:
     _spans(runs, length).write.parquet(path)
     spans = docs.sparkSession.read.schema("run long, start int, end int").parquet(path)
     found = spans.groupBy("run").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    cut = _beside(runs, found, 16 * spans.count(), "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
+    cut = _beside(runs, found, "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
     text = F.coalesce("text", F.lit("")).cast("binary")
     rest = docs.where("doc_id is null").select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long"), F.array().cast("array<array<int>>"), text)
     return cut.unionAll(rest)

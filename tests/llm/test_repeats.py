@@ -81,7 +81,7 @@ def test_equal_suffixes_equal_a_grouping():
 
 
 def test_common_string_amid_different_words_is_spread(spark, docs, monkeypatch):
-    for name, value in {"BUCKET": 80_000, "COMMON": 10_000, "SENT": 0}.items():
+    for name, value in {"BUCKET": 80_000, "COMMON": 10_000}.items():
         monkeypatch.setattr(repeats, name, value)
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
