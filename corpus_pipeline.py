@@ -16,16 +16,16 @@ from cohortlens.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document whole in ``row``, so that its columns meet no others, with its text and a ``key`` of id and text.
+    """Each document whole in ``row``, so that its columns meet no others, with a ``key`` of id and text.
 
     Ids may repeat or be missing."""
-    return docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop texts without any language, and fill in the language where it is missing."""
     keyed = _keyed(docs.where("text is not null"))
-    found = language_id.predict(keyed.select(F.col("key").alias("doc_id"), "text"), language_id.fit(docs)).dropDuplicates(["doc_id"])
+    found = language_id.predict(keyed.select(F.col("key").alias("doc_id"), "row.text"), language_id.fit(docs)).dropDuplicates(["doc_id"])
     named = keyed.join(found.withColumnRenamed("doc_id", "key"), "key").where(F.col("lang_pred") != language_id.UNKNOWN)
     return named.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
     keyed = _keyed(docs)
-    leaks = decontaminate.find(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, base, "benchmark"))
+    leaks = decontaminate.find(keyed.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, base, "benchmark"))
     return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
@@ -46,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     """Keep all documents, with every secret replaced by a mark."""
     found = secrets.scan(spark, docs, new_folder(spark, "secret-ledger")).where(F.size("spans") > 0)
     by_text = found.select("blob", "spans").dropDuplicates(["blob"])
-    marked = _keyed(docs).withColumn("blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))).join(by_text, "blob", "left")
-    text = F.when(F.col("spans").isNotNull(), secrets.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    marked = _keyed(docs).withColumn("blob", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256))).join(by_text, "blob", "left")
+    text = F.when(F.col("spans").isNotNull(), secrets.redact(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return marked.select(row.alias("row")).select("row.*")
 
