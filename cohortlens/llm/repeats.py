@@ -40,7 +40,7 @@ def _names(schema: str) -> list[str]:
 
 
 def _pack(*columns: np.ndarray) -> list[bytes]:
-    press = zstandard.ZstdCompressor(level=1).compress
+    press = zstandard.ZstdCompressor(level=3).compress
     return [press(np.ascontiguousarray(c).tobytes()) for c in columns]
 
 
@@ -429,7 +429,7 @@ def remove(docs: DataFrame, length: int = 50) -> DataFrame:
     _spans(runs, length).write.parquet(path)
     spans = docs.sparkSession.read.schema("run long, start int, end int").parquet(path)
     found = spans.groupBy("run").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    cut = _beside(runs, found, "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
+    cut = _beside(runs.select("run", "docs", "sizes", "text"), found, "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
     text = F.coalesce("text", F.lit("")).cast("binary")
     rest = docs.where("doc_id is null").select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long"), F.array().cast("array<array<int>>"), text)
     return cut.unionAll(rest)
