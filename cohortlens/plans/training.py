@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import CLASSES, label_class, numeric_columns
-from ..operators import evaluation as E, features as FE, models as M, sampling as S
+from ..operators import evaluation as E, features as FE, linear_models as L, models as M, sampling as S
 from ..session import new_folder
 from ..sources.tables import learners
 from .sql_common import CLASS_OF_STATUS as CLS
@@ -161,6 +161,19 @@ def fold_preparations(train: DataFrame, k: int = 5, parallel: int = 5) -> dict:
         return dict(pool.map(one, range(k)))
 
 
+def _labels(train: DataFrame) -> list:
+    return sorted(r["label"] for r in train.select("label").distinct().collect())
+
+
+def linear_cv_scores(train: DataFrame, settings: list, labels: list, preps: dict) -> list:
+    """Fold sizes and accuracies of several logistic regressions, all fitted in the same passes."""
+    rows = L.fold_features(train, preps).persist()
+    try:
+        return L.cross_validated(rows, [{**M.DEFAULT_PARAMS["logistic_regression"], **s} for s in settings], labels)
+    finally:
+        rows.unpersist()
+
+
 def cv_scores(train: DataFrame, family: str, params=None, k: int = 5, seed: int = 42, parallel: int = 5,
               preps: dict | None = None, vectors: dict | None = None):
     """Fold sizes and scores of ``family`` on ``train`` (with its ``fold`` column).
@@ -169,9 +182,12 @@ def cv_scores(train: DataFrame, family: str, params=None, k: int = 5, seed: int
 
     Each fold's preparation and model are fitted on the other folds only
     (``preps`` may hold those preparations already).  Folds are fitted
-    concurrently; each fit is its own set of Spark jobs."""
+    concurrently; each fit is its own set of Spark jobs, but logistic
+    regressions are fitted together."""
     feats = _features(train.drop("fold", "split"))
-    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
+    labels = _labels(train)
+    if family == "logistic_regression" and len(labels) > 2:
+        return linear_cv_scores(train, [params or {}], labels, preps or fold_preparations(train, k))[0]
 
     def one(fold: int):
         fit_rows = train.where(F.col("fold") != fold)
@@ -216,27 +232,46 @@ def tune_trials(train: DataFrame, family: str, trials: int = 20, seed: int = 42,
     """Seeded search: the first half of the trials are random draws from the
     space, later ones redraw around the best so far.  A failing trial is
     recorded with a null score and never stops the search.  All trials are
-    written with their fold scores to the shared folder."""
+    written with their fold scores to the shared folder.
+
+    Logistic regressions are fitted in three groups, each in one go; trials of
+    other families run one after another."""
     rnd = random.Random(f"{seed}:{family}")
+    first, labels = (trials + 1) // 2, _labels(train)
+    together = family == "logistic_regression" and len(labels) > 2
+    later = trials - first
+    groups = [first, later // 2, later - later // 2] if together else [first] + [1] * later
+    preps = preps or fold_preparations(train)
     out, record = [], []
-    for t in range(1, trials + 1):
-        params = M.sample_params(family, rnd)
-        if t > (trials + 1) // 2 and any(s is not None for _, _, s in out):
-            best = max((o for o in out if o[2] is not None), key=lambda o: o[2])[1]
-            params = _near(family, best, rnd)
-        try:
-            folds = cv_scores(train, family, params, preps=preps, vectors=vectors)
-            score = _pop_std([s for _, _, s in folds])[0]
-        except Exception:
-            folds, score = [], None
-        out.append((t, params, score))
-        record.append((family, t, json.dumps(params, sort_keys=True), [s for _, _, s in folds], score))
+    for size in groups:
+        scored = [o for o in out if o[2] is not None]
+        group = [M.sample_params(family, rnd) for _ in range(size)]
+        if scored:
+            best = max(scored, key=lambda o: o[2])[1]
+            group = [_near(family, best, rnd) for _ in group]
+        for params, folds in zip(group, _group_scores(train, family, group, labels if together else None, preps, vectors)):
+            score, t = _pop_std([s for _, _, s in folds])[0], len(out) + 1
+            out.append((t, params, score))
+            record.append((family, t, json.dumps(params, sort_keys=True), [s for _, _, s in folds], score))
     train.sparkSession.createDataFrame(
         record, "family string, trial int, params string, fold_scores array<double>, score double",
     ).write.parquet(new_folder(train.sparkSession, f"trials-{family}"))
     return out
 
 
+def _group_scores(train: DataFrame, family: str, group: list, labels, preps: dict, vectors) -> list:
+    """Fold scores of each trial of a group, none where it failed; with ``labels``, all are fitted together."""
+    if labels and group:
+        return linear_cv_scores(train, group, labels, preps)
+    found = []
+    for params in group:
+        try:
+            found.append(cv_scores(train, family, params, preps=preps, vectors=vectors))
+        except Exception:
+            found.append([])
+    return found
+
+
 def _near(family: str, best: dict, rnd: random.Random) -> dict:
     """A draw from the space pulled halfway towards the best parameters."""
     fresh = M.sample_params(family, rnd)
@@ -267,7 +302,7 @@ def tune_hyperparameters(spark: SparkSession, base: str, family: str = "logistic
     The best trial is refitted on all training rows and saved as a package."""
     train = _folded_train(spark, base)
     preps = fold_preparations(train)
-    vectors = fold_vectors(train, preps)
+    vectors = {} if family == "logistic_regression" else fold_vectors(train, preps)
     out = tune_trials(train, family, trials, seed, preps, vectors)
     for rows in vectors.values():
         rows.unpersist()
