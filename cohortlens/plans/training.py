@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.columns import CLASSES, label_class, numeric_columns
-from ..operators import evaluation as E, features as FE, linear_models as L, models as M, sampling as S
+from ..functions.columns import CLASSES, EVENT_CLASS, label_class, numeric_columns
+from ..operators import evaluation as E, features as FE, linear_models as L, models as M, registry as R, sampling as S
 from ..session import new_folder
 from ..sources.tables import learners
 from .sql_common import CLASS_OF_STATUS as CLS
@@ -403,3 +403,52 @@ def feature_importance(spark: SparkSession, base: str, family: str = "random_for
     return spark.createDataFrame(rows, "feature string, importance double, position int")
 
 
+def retrain_and_deploy(spark: SparkSession, registry: str, train: DataFrame, test: DataFrame, seed: int = 42) -> DataFrame:
+    """Fit the deployed model's family anew on ``train`` and deploy it if it is more accurate on ``test``.
+
+    If someone else deploys a package meanwhile, the new model is held against that one."""
+    number, current = R.in_use(spark, registry)
+    fresh = M.fit(train, current.family, current.params, columns=_features(train), seed=seed)
+    accuracy, auc = _test_metrics(fresh, test)
+    fresh.metrics = {"test_accuracy": accuracy, "test_auc": auc, "n_train": train.count()}
+    while True:
+        before, before_auc = _test_metrics(current, test)
+        better = accuracy > before
+        if not better or R.deploy(spark, registry, fresh, number):
+            break
+        number, current = R.in_use(spark, registry)
+    n_test = test.count()
+    rows = [("current", current.metrics.get("n_train"), n_test, before, before_auc, not better),
+            ("retrained", fresh.metrics["n_train"], n_test, accuracy, auc, better)]
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, test_accuracy double, test_auc double, deployed boolean")
+
+
+def known_by_stage(columns) -> dict:
+    """The columns known at enrolment, after the first and after the second semester."""
+    first = [c for c in columns if not c.startswith("Curricular_units_2nd_sem")]
+    return {"enrolment": [c for c in first if not c.startswith("Curricular_units")], "first_semester": first, "second_semester": list(columns)}
+
+
+def compare_detection_stages(spark: SparkSession, base: str, family: str = "gradient_boosting") -> DataFrame:
+    """How well dropouts are told apart with what is known at each stage of a course.
+
+    Every stage has a preparation and model of its own; all are judged on the same test learners."""
+    split = split_table(spark, base)
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    n_test = test.count()
+
+    def judge(stage: str, known: list):
+        # A fit orders rows by all their columns, so later ones are left out before it.
+        model = M.fit(train.select(P.ID, "class", "label", *known), family, columns=known)
+        pred = M.predict(model, test, keep=["label"]).persist()
+        event = F.col("label") == CLASSES.index(EVENT_CLASS)
+        found = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                         F.avg(F.when(event, (F.col("prediction") == F.col("label")).cast("double"))).alias("recall")).first()
+        auc = E.auc_binary(pred.select(F.lit(1).alias("run_id"), label_class(F.col("label")).alias("label_class"), "p_dropout")).first()
+        pred.unpersist()
+        return stage, len(known), n_test, found["accuracy"], auc["auc"] if auc else None, found["recall"]
+
+    stages = known_by_stage(_features(train))
+    with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+        rows = list(pool.map(judge, stages, stages.values()))
+    return spark.createDataFrame(rows, "stage string, n_columns int, n_test bigint, test_accuracy double, auc_dropout double, recall_dropout double")
