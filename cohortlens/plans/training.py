@@ -340,11 +340,22 @@ def train_compare_default_models(spark: SparkSession, base: str,
     n_train, n_test = train.count(), test.count()
     preps = fold_preparations(folded)
     full_prep = M.fit_preparation(train, feats)
+    vectors = fold_vectors(folded, preps)
+
+    def fit_one(fam: str):
+        model = M.fit(train, fam, None, columns=feats, prep=full_prep)
+        return model, *_test_metrics(model, test)
+
+    # The fits are many small jobs, so those of all families share the cluster.
+    with ThreadPoolExecutor(max_workers=2 * len(families)) as pool:
+        fits = {fam: pool.submit(fit_one, fam) for fam in families}
+        folds = {fam: pool.submit(cv_scores, folded, fam, preps=preps, vectors=vectors) for fam in families}
+    for kept in vectors.values():
+        kept.unpersist()
     rows, models = [], {}
     for fam in families:
-        model = M.fit(train, fam, None, columns=feats, prep=full_prep)
-        acc, auc = _test_metrics(model, test)
-        mean, std = _pop_std([s for _, _, s in cv_scores(folded, fam, preps=preps)])
+        model, acc, auc = fits[fam].result()
+        mean, std = _pop_std([s for _, _, s in folds[fam].result()])
         model.metrics = {"test_accuracy": acc, "test_auc": auc, "cv_mean": mean, "cv_std": std}
         models[fam] = model
         rows.append([fam, acc, auc, mean, std, n_train, n_test])
