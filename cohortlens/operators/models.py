@@ -13,8 +13,12 @@ Families:
 * ``logistic_regression`` - one binary model per class (one-vs-rest), with
   ``regParam = 1 / (C * n)`` to match the inverse strength ``C``.
 * ``svm`` - one linear SVM per class on the prepared features, or on random
-  Fourier features for an RBF kernel; each margin is calibrated into a
-  probability by a logistic fit on held-out rows (Platt scaling).
+  Fourier features for an RBF kernel, or on random products for a polynomial
+  one; each margin is calibrated into a probability by a logistic fit on
+  held-out rows (Platt scaling).
+
+Where only two classes have rows, the families that fit one model per class
+fit a single one, and the other class has the rest of the probability.
 """
 
 from __future__ import annotations
@@ -52,6 +56,7 @@ DEFAULT_PARAMS = {
 PROB_NAMES = ("p_dropout", "p_enrolled", "p_graduate")
 FIT_ROWS, FIT_LEAST = 100_000, 4  # training rows in a partition, and least partitions; not the cluster's, as trees depend on them
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib builds
+KERNEL_FEATURES = 200  # random features that stand for a kernel
 
 
 def _q(name: str) -> str:
@@ -139,7 +144,7 @@ class FittedModel:
     params: dict
     preparation: Preparation
     pipeline: PipelineModel
-    kind: str  # "multiclass" (one probability vector) or "ovr" (one per class)
+    kind: str  # "multiclass" (one probability vector), "ovr" (one per class) or "pair" (one for the later of two classes)
     classes: list = field(default_factory=lambda: list(CLASSES))
     metrics: dict = field(default_factory=dict)
     seed: int = 42
@@ -160,10 +165,39 @@ def _fourier_stage(selected, gamma: float, n_features: int, seed: int, prefix: s
     for j in range(n_features):
         terms = " + ".join(f"{rng.gauss(0.0, 1.0) * scale!r} * {_q(prefix + c)}" for c in selected)
         b = rng.uniform(0.0, 2.0 * math.pi)
-        exprs.append(f"{math.sqrt(2.0 / n_features)!r} * cos({terms} + {b!r}) AS `rff_{j}`")
+        exprs.append(f"{math.sqrt(2.0 / n_features)!r} * cos({terms} + {b!r}) AS `kernel_{j}`")
     return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
 
 
+def _product_stage(selected, gamma: float, degree: int, n_features: int, seed: int, prefix: str = "f__") -> SQLTransformer:
+    """Products of ``degree`` sums of the features and a constant under random signs
+    (Kar and Karnick, 2012): an explicit map whose inner products approximate the
+    polynomial kernel ``(gamma x.z + 1) ** degree`` with as many features at any degree."""
+    rng = random.Random(seed)
+    exprs = []
+    for j in range(n_features):
+        sums = []
+        for _ in range(degree):
+            signed = " ".join(f"{rng.choice('+-')} {_q(prefix + c)}" for c in selected)
+            sums.append(f"({rng.choice((-1.0, 1.0))!r} + {math.sqrt(gamma)!r} * (0.0 {signed}))")
+        exprs.append(f"{1.0 / math.sqrt(n_features)!r} * {' * '.join(sums)} AS `kernel_{j}`")
+    return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
+
+
+def _kernel_stages(params: dict, selected, seed: int) -> list:
+    """Stages that map prepared features to those of the kernel; none for a linear one."""
+    kernel, gamma = params.get("kernel", "linear"), float(params.get("gamma", 0.1))
+    if kernel == "linear":
+        return []
+    if kernel == "rbf":
+        mapped = _fourier_stage(selected, gamma, KERNEL_FEATURES, seed)
+    elif kernel == "poly":
+        mapped = _product_stage(selected, gamma, int(params.get("degree", 3)), KERNEL_FEATURES, seed)
+    else:
+        raise ValueError(f"unknown kernel {kernel!r}")
+    return [mapped, VectorAssembler(inputCols=[f"kernel_{j}" for j in range(KERNEL_FEATURES)], outputCol="features")]
+
+
 def _binary_labels(df: DataFrame, k: int) -> DataFrame:
     return df.withColumns({f"_y{i}": (F.col("label") == i).cast("double") for i in range(k)})
 
@@ -221,11 +255,9 @@ def fit(train: DataFrame, family: str, params: dict | None = None, columns=None,
     params = {**DEFAULT_PARAMS[family], **(params or {})}
     prep = prep or fit_preparation(train, columns, top=k_best)
     stages = prep.stages()
-    p = params
-    if family == "svm" and p.get("kernel") == "rbf":
-        fourier = _fourier_stage(prep.selected, float(p["gamma"]), 200, seed)
-        stages = stages[:-1] + [fourier, VectorAssembler(inputCols=[f"rff_{j}" for j in range(200)],
-                                                         outputCol="features")]
+    kernel = _kernel_stages(params, prep.selected, seed) if family == "svm" else []
+    if kernel:
+        stages = stages[:-1] + kernel
     prep_model = PipelineModel(stages=stages)
     k = len(CLASSES)
     shared = vectors is not None and family != "svm"
@@ -240,7 +272,10 @@ def fit(train: DataFrame, family: str, params: dict | None = None, columns=None,
     try:
         sizes = {r["label"]: r["count"] for r in fit_part.groupBy("label").count().collect()}
         kind, ests = _estimators(family, params, sum(sizes.values()), seed, k)
+        classes = [CLASSES[i] for i in sorted(sizes)]
         present = sorted(sizes) if kind == "ovr" else [0]
+        if kind == "ovr" and len(present) == 2:
+            kind, present = "pair", present[1:]
         ests = [ests[i] for i in present]
         if parallel and len(ests) > 1:
             with ThreadPoolExecutor(max_workers=len(ests)) as pool:
@@ -253,7 +288,7 @@ def fit(train: DataFrame, family: str, params: dict | None = None, columns=None,
         if not shared:
             fit_part.unpersist()
     pipeline = PipelineModel(stages=stages + models)
-    return FittedModel(family, params, prep, pipeline, kind, seed=seed)
+    return FittedModel(family, params, prep, pipeline, kind, classes, seed=seed)
 
 
 def training_vectors(train: DataFrame, prep_model: PipelineModel) -> DataFrame:
@@ -279,16 +314,17 @@ def _platt(svms, cal: DataFrame, classes):
     return cal_models
 
 
-def predict(model: FittedModel | PipelineModel, df: DataFrame, kind: str | None = None, keep=()) -> DataFrame:
+def predict(model: FittedModel, df: DataFrame, keep=()) -> DataFrame:
     """Class probabilities (``p_dropout``, ``p_enrolled``, ``p_graduate``) and
     the predicted label (the most probable class, ties to the lower index)."""
-    pipeline = model.pipeline if isinstance(model, FittedModel) else model
-    kind = kind or model.kind
-    out = pipeline.transform(df)
+    out = model.pipeline.transform(df)
     k = len(CLASSES)
-    if kind == "multiclass":
+    if model.kind == "multiclass":
         arr = vector_to_array(F.col("prob_all"))
         raw = [F.coalesce(F.get(arr, F.lit(i)), F.lit(0.0)) for i in range(k)]
+    elif model.kind == "pair":
+        arr = vector_to_array(F.col(f"prob_{CLASSES.index(model.classes[1])}"))
+        raw = [F.get(arr, F.lit(model.classes.index(c))) if c in model.classes else F.lit(0.0) for c in CLASSES]
     else:
         raw = [F.element_at(vector_to_array(F.col(f"prob_{i}")), 2) if f"prob_{i}" in out.columns else F.lit(0.0) for i in range(k)]
     total = sum(raw[1:], raw[0])

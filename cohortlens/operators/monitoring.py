@@ -140,3 +140,26 @@ def refresh_learner_records(learners: DataFrame, forms: DataFrame) -> DataFrame:
     cell = lambda f: F.when(F.col("_of").isNotNull(), F.col(f"_form.{source[f.name]}").cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
     joined = learners.join(newest, learners[P.ID] == newest["_of"], "left")
     return joined.select(*[cell(f) if f.name in source else F.col(f.name) for f in learners.schema.fields])
+
+
+def with_outcomes(scores: DataFrame, learners: DataFrame) -> DataFrame:
+    """Scored forms with the ``outcome`` of their learner: the only class among the learner's records, else null."""
+    outcomes = learner_labels(learners).select(P.ID, F.col("label_class").alias("outcome"))
+    return scores.join(outcomes, P.ID, "left")
+
+
+def monthly_agreement(log: DataFrame) -> DataFrame:
+    """Forms, outcomes, accuracy and dropout recall by the month in which the forms were submitted.
+
+    Forms without an outcome count in ``n_forms`` only; a share of no forms is null."""
+    known = F.col("outcome").isNotNull()
+    dropped = F.col("outcome") == EVENT_CLASS
+    right = (F.col("predicted") == F.col("outcome")).cast("double")
+    return log.groupBy(F.trunc(F.to_date("submitted_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_forms"),
+        F.count("outcome").alias("n_outcome"),
+        F.avg(dropped.cast("double")).alias("dropout_rate"),
+        F.avg(F.when(known, F.col("p_dropout"))).alias("mean_p_dropout"),
+        F.avg(right).alias("accuracy"),
+        F.avg(F.when(dropped, right)).alias("dropout_recall"),
+    )

@@ -52,3 +52,14 @@ def test_risk_factors_of_an_alert(spark):
     assert factors(rows)[0] == [grades, debt, age]
     # Debt that everyone has tells learners apart no more.
     assert factors([(*r[:4], 1) for r in rows])[0] == [grades, age]
+
+
+def test_predictions_are_held_against_outcomes_by_month(spark):
+    scores = spark.createDataFrame([
+        (1, "2024-01-05 10:00:00", "Dropout", 0.9), (2, "2024-01-31 23:59:59", "Graduate", 0.2),
+        (3, "2024-01-09 00:00:00", "Graduate", 0.1), (4, "2024-01-09 00:00:00", "Dropout", 0.8), (None, "2024-02-01 00:00:00", "Dropout", 0.7),
+    ], "learner_id long, at string, predicted string, p_dropout double").selectExpr("learner_id", "CAST(at AS timestamp) AS submitted_at", "predicted", "p_dropout")
+    records = spark.createDataFrame([(1, " dropout"), (1, "Dropout"), (2, "Dropout"), (3, "GRADUATE"), (4, "Dropout"), (4, "Enrolled"), (None, "Dropout")], "learner_id long, Status string")
+    got = {str(r.month): tuple(r)[1:] for r in M.monthly_agreement(M.with_outcomes(scores, records)).collect()}
+    assert got["2024-01-01"] == pytest.approx((4, 3, 2 / 3, 0.4, 2 / 3, 0.5))
+    assert got["2024-02-01"] == (1, 0, None, None, None, None)
