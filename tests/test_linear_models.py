@@ -64,3 +64,16 @@ def test_search_records_every_trial(spark, sf0001):
     for r in rows:
         params = json.loads(r.params)
         assert 0.001 <= params["C"] <= 100 and params["penalty"] in ("l1", "l2") and 0 <= r.score <= 1
+
+
+def test_svms_are_optimal(spark):
+    # Made-up rows of three overlapping classes.
+    rnd = np.random.default_rng(5)
+    y = rnd.integers(0, 3, 400)
+    x = rnd.normal(size=(400, 2)) + y[:, None]
+    rows = spark.createDataFrame([(int(a), 1, b.tolist()) for a, b in zip(y, x)], "label int, fold int, x0 array<double>")
+    ones = np.hstack([x, np.ones((400, 1))])
+    for label, w in enumerate(L.fit_many(rows, [L.Problem(0, label, 2.0, loss="hinge") for label in range(3)])):
+        side = np.where(y == label, 1.0, -1.0)
+        slope = ones.T @ (-2 * side * np.maximum(0, 1 - side * (ones @ w)))
+        assert np.allclose(slope + np.append(w[:-1] / 2.0, 0), 0, atol=1e-5)
