@@ -42,15 +42,12 @@ def class_quotas(counts: DataFrame, test: float) -> DataFrame:
     return base.select("class", "n_c", (F.col("q0") + F.when(rank <= extra, 1).otherwise(0)).cast("long").alias("quota"))
 
 
-def stratified_split(df: DataFrame, class_col: str = "class", test: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split`` ('train' or 'test') keeping class shares exactly.
+def split_thresholds(keyed: DataFrame, class_col: str = "class", test: float = 0.2) -> DataFrame:
+    """For each class with test rows, the ``_threshold`` that its test rows' ``_key`` does not exceed.
 
-    A class's test rows are its ``quota`` rows with the smallest seeded key.
-    Rows are counted per key bucket (one aggregation), the bucket holding
-    each class's ``quota``-th key is ranked alone to find the threshold key,
-    and every row is then labelled by comparing its key with its class's
-    threshold: a map-side join with a table of one row per class."""
-    keyed = df.withColumn("_key", row_key(df, seed, "split"))
+    A class's test rows are its ``quota`` rows with the smallest key.  Rows are
+    counted per key bucket (one aggregation), and the bucket holding each class's
+    ``quota``-th key is ranked alone.  Only the class and the key are read."""
     bucket = F.floor(F.col("_key") / _KEY_BUCKET)
     per_b = keyed.groupBy(F.col(class_col).alias("class"), bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_bn"))
     quotas = class_quotas(per_b.groupBy("class").agg(F.sum("_bn").alias("n_c")), test)
@@ -63,14 +60,35 @@ def stratified_split(df: DataFrame, class_col: str = "class", test: float = 0.2,
     inside = keyed.select(F.col(class_col).alias("class"), bucket.alias("_b"), "_key").join(
         F.broadcast(edge), ["class", "_b"])
     rank = F.row_number().over(Window.partitionBy("class").orderBy("_key"))
-    thresholds = inside.withColumn("_r", F.col("_start") + rank).where(F.col("_r") == F.col("quota")).select(
+    return inside.withColumn("_r", F.col("_start") + rank).where(F.col("_r") == F.col("quota")).select(
         F.col("class").alias(class_col), F.col("_key").alias("_threshold"))
-    # One row per class: a bounded broadcast, so labelling the rows is map-only.
-    out = keyed.join(F.broadcast(thresholds), class_col, "left")
+
+
+def stratified_split(df: DataFrame, class_col: str = "class", test: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add ``split`` ('train' or 'test') keeping class shares exactly.
+
+    Every row is labelled by comparing its seeded key with its class's
+    threshold: a map-side join with a table of one row per class."""
+    keyed = df.withColumn("_key", row_key(df, seed, "split"))
+    out = keyed.join(F.broadcast(split_thresholds(keyed, class_col, test)), class_col, "left")
     split = F.when(F.col("_threshold").isNotNull() & (F.col("_key") <= F.col("_threshold")), "test").otherwise("train")
     return out.withColumn("split", split).drop("_key", "_threshold")
 
 
+def write_split(df: DataFrame, path: str, class_col: str = "class", test: float = 0.2, seed: int = 42) -> DataFrame:
+    """The rows of :func:`stratified_split`, written once to ``path`` and read back from there.
+
+    Each row is written with its key.  What is read again to find the thresholds, one
+    for each class, is two columns, and ``split`` is a comparison with them."""
+    df.withColumn("_key", row_key(df, seed, "split")).write.mode("errorifexists").parquet(path)
+    keyed = df.sparkSession.read.parquet(path)
+    test_row = F.lit(False)
+    for name, threshold in split_thresholds(keyed, class_col, test).collect():
+        test_row = test_row | (F.col(class_col).eqNullSafe(name) & (F.col("_key") <= threshold))
+    others = [c for c in df.columns if c != class_col]
+    return keyed.select(class_col, *others, F.when(test_row, "test").otherwise("train").alias("split"))
+
+
 def stratified_folds(df: DataFrame, class_col: str = "class", k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` in ``0..k-1``; within each class fold sizes differ by at most one."""
     keyed = df.withColumn("_key", row_key(df, seed, "fold"))

@@ -40,11 +40,7 @@ def labelled_table(spark: SparkSession, base: str) -> DataFrame:
 
 def split_table(spark: SparkSession, base: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """The labelled learners with their ``split``, written to the shared folder."""
-    rows = labelled_table(spark, base)
-    split = S.stratified_split(rows, "class", test, seed)
-    path = new_folder(spark, "split")
-    split.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return S.write_split(labelled_learners(learners(spark, base)), new_folder(spark, "split"), "class", test, seed)
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
