@@ -307,12 +307,13 @@ def tune_hyperparameters(spark: SparkSession, base: str, family: str = "logistic
 
 
 def _test_metrics(model: M.FittedModel, test: DataFrame):
-    pred = M.predict(model, test, keep=[P.ID, "label"]).withColumn("run_id", F.lit(1))
-    pred = pred.withColumn("label_class", label_class(F.col("label"))).withColumn(
-        "predicted", label_class(F.col("prediction")))
-    acc = _accuracy(pred)
-    auc = E.auc_ovr(pred).where(F.col("class") == "weighted").first()["auc"]
-    return acc, auc
+    """Accuracy and weighted one-vs-rest AUC.  The rows are scored once and kept for both."""
+    pred = M.predict(model, test, keep=["label"]).persist()
+    try:
+        named = pred.withColumn("run_id", F.lit(1)).withColumn("label_class", label_class(F.col("label")))
+        return _accuracy(pred), E.auc_ovr(named).where(F.col("class") == "weighted").first()["auc"]
+    finally:
+        pred.unpersist()
 
 
 def train_compare_default_models(spark: SparkSession, base: str,

@@ -1,9 +1,10 @@
-"""Splits that are written once."""
+"""Splits written once, and test rows that are read once however many figures come from them."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import sampling
+from cohortlens.operators import models as M, sampling
+from cohortlens.plans import training
 
 
 def counted(spark, df, column):
@@ -32,3 +33,11 @@ def test_written_split_is_the_split_and_reads_its_rows_once(spark, rows, tmp_pat
     assert written.columns == expected.columns
     assert sorted(written.collect(), key=lambda r: r.learner_id) == sorted(expected.collect(), key=lambda r: r.learner_id)
     assert seen.value == rows.count()
+
+
+def test_test_rows_are_scored_once(spark, rows):
+    model = M.fit(rows, "logistic_regression", columns=["x"])
+    watched, seen = counted(spark, rows, "x")
+    accuracy, auc = training._test_metrics(model, watched)
+    assert seen.value == rows.count()
+    assert 0 <= accuracy <= 1 and 0 <= auc <= 1
