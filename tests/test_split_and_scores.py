@@ -1,10 +1,12 @@
-"""Splits written once, and test rows that are read once however many figures come from them."""
+"""Splits written once, and test rows or forms that are read once however many figures come from them."""
+
+import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import models as M, sampling
-from cohortlens.plans import training
+from cohortlens.plans import scoring, training
 
 
 def counted(spark, df, column):
@@ -41,3 +43,16 @@ def test_test_rows_are_scored_once(spark, rows):
     accuracy, auc = training._test_metrics(model, watched)
     assert seen.value == rows.count()
     assert 0 <= accuracy <= 1 and 0 <= auc <= 1
+
+
+def test_forms_are_read_once_for_scores_and_quarantine(spark, rows):
+    # Made-up forms; the second of each pair is too young.
+    at = datetime.datetime(2024, 1, 1)
+    made = [(i, 1, i, at, at, "web", 20 - 10 * (i % 2), *[5, 5, 5, 5, 12.0] * 2, "male", "single") for i in range(40)]
+    fields = ", ".join(f"sem{s}_{f}" for s in (1, 2) for f in ("credited int", "enrolled int", "evaluations int", "approved int", "grade double"))
+    forms = spark.createDataFrame(made, f"form_id long, revision int, learner_id long, submitted_at timestamp, received_at timestamp, "
+                                        f"channel string, age int, {fields}, gender string, marital_status string")
+    watched, seen = counted(spark, forms, "age")
+    scores, quarantine = scoring.score_forms(M.fit(rows, "logistic_regression", columns=["x"]), watched)
+    assert scores.count() == quarantine.count() == 20
+    assert seen.value == 40
